@@ -27,7 +27,7 @@ def strict_date(text: Column | str, pattern: str = "yyyy-MM-dd", what: str = "da
     The check is inline, so it costs no extra pass over the data.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_date(t, F.lit(pattern))
+    parsed = F.try_to_date(t, pattern)
     return (F.when(t.isNull(), F.lit(None).cast("date"))
             .when(parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"{what}: text does not parse as {pattern}: '"),

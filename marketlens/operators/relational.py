@@ -132,6 +132,30 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def correlation_with(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
+    """Pearson correlation of each of ``cols`` with ``target``, pairwise complete.
+
+    Returns ``(feature, corr)``; null when fewer than two complete rows or a
+    constant side.  One aggregation pass.
+    """
+    aggs = []
+    t = F.col(target).cast("double")
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        both = x.isNotNull() & t.isNotNull()
+        xa, ta = F.when(both, x), F.when(both, t)
+        aggs += [F.covar_pop(xa, ta).alias(f"c{i}"), F.var_pop(xa).alias(f"va{i}"),
+                 F.var_pop(ta).alias(f"vb{i}")]
+    moments = df.agg(*aggs)
+    entries = []
+    for i, c in enumerate(cols):
+        r = F.when((F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
+                   F.try_divide(F.col(f"c{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))))
+        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        entries.append(F.struct(F.lit(c).alias("feature"), r.alias("corr")))
+    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order_cols`` (a total order), ranked 1..k.
@@ -185,9 +209,11 @@ def exact_median_by_group(df: DataFrame, group_col: str, value_col: str,
               .withColumn("_hi", F.ceil((F.col("_total") - 1) / 2))
               .where(((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_start") + F.col("_n")))
                      | ((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_start") + F.col("_n")))))
-    ranked = (ordered.join(slices, on=[ordered["_g"].eqNullSafe(slices["_g"]),
-                                       ordered["_pid"] == slices["_pid"]], how="inner")
-              .select(ordered["_g"], "_v", (F.col("_start") + F.col("_idx") - F.col("_first")).alias("_r"),
+    slices = slices.select(F.col("_g").alias("_sg"), F.col("_pid").alias("_spid"), "_start",
+                           "_lo", "_hi", F.col("_first"))
+    ranked = (ordered.join(slices, on=[ordered["_g"].eqNullSafe(slices["_sg"]),
+                                       ordered["_pid"] == slices["_spid"]], how="inner")
+              .select("_g", "_v", (F.col("_start") + F.col("_idx") - F.col("_first")).alias("_r"),
                       "_lo", "_hi"))
     middle = ranked.where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi")))
     return (middle.groupBy("_g")

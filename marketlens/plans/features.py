@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import age_at_year, calendar_year
 from marketlens.operators.encoding import CategoryVocabulary, fit_vocabulary
-from marketlens.operators.relational import (bounded_broadcast, exact_median_by_group,
-                                             group_mean, group_sum, pairwise_correlation)
+from marketlens.operators.relational import (bounded_broadcast, correlation_with,
+                                             exact_median_by_group, group_mean, group_sum,
+                                             pairwise_correlation)
 from marketlens.session import materialize
 from marketlens.sources.tables import (CATEGORY_COLUMNS, FEET, LEAGUE_CODES, NUMERIC_FEATURES,
                                        POSITIONS, read_table)
@@ -376,12 +377,11 @@ def label_correlations(spark: SparkSession, root: str) -> DataFrame:
     ft = build_feature_table(spark, root)
     table = ft.table.join(ft.rows.select(*KEY, "height_in_cm"), KEY, "inner")
     feats = ft.features + ["year", "height_in_cm"]
-    long = pairwise_correlation(table, [LABEL] + feats).where(
-        (F.col("col_a") == LABEL) & (F.col("col_b") != LABEL))
+    corr = correlation_with(table, LABEL, feats)
+    # One row per feature: this window orders a feature-sized table, not the data.
     w = Window.orderBy(F.abs(F.col("corr")).desc())
-    ranked = long.where(F.col("corr").isNotNull()).withColumn("abs_rank", F.rank().over(w))
-    return (long.select(F.col("col_b").alias("feature"), "corr")
-            .join(ranked.select(F.col("col_b").alias("feature"), "abs_rank"), "feature", "left")
+    ranked = corr.where(F.col("corr").isNotNull()).withColumn("abs_rank", F.rank().over(w))
+    return (corr.join(ranked.select("feature", "abs_rank"), "feature", "left")
             .select("feature", "corr", F.col("abs_rank").cast("int")))
 
 
@@ -539,3 +539,27 @@ FROM ({FEATURE_ROWS_SQL}) r GROUP BY 1
 """
 
 PLAYER_YEAR_PANEL_SQL = PANEL_SQL
+
+FEATURE_TABLE_SORTED_SQL = f"SELECT * FROM ({FEATURE_TABLE_SQL}) t ORDER BY player_id, year"
+
+ENCODED_FEATURES = (NUMERIC_FEATURES + [f"position_{p}" for p in POSITIONS]
+                    + [f"foot_{f}" for f in FEET]
+                    + [f"current_club_domestic_competition_id_{c}" for c in LEAGUE_CODES])
+
+FEATURE_SUMMARY_SQL = f"WITH t AS ({FEATURE_TABLE_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", CAST(count({c}) AS BIGINT) AS rows, avg({c}) AS mean,
+  stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM t"""
+    for c in [LABEL] + ENCODED_FEATURES)
+
+
+def _corr_sql(a: str, b: str) -> str:
+    value = ("1.0" if a == b else
+             f"covar_pop(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) / "
+             f"sqrt(var_pop(CAST({a} AS DOUBLE)) * var_pop(CAST({b} AS DOUBLE)))")
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_pop(CAST({a} AS DOUBLE)) > 0 "
+            f"AND var_pop(CAST({b} AS DOUBLE)) > 0 THEN {value} END AS corr "
+            f"FROM r WHERE {a} IS NOT NULL AND {b} IS NOT NULL")
+
+
+PANEL_CORRELATIONS_SQL = f"WITH r AS ({FEATURE_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    _corr_sql(a, b) for a in PANEL_NUMERIC for b in PANEL_NUMERIC)

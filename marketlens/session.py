@@ -7,6 +7,7 @@ so a lost executor only costs a recomputation of the tasks it held.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Also registers it with the SparkContext so ``DataFrame.checkpoint`` works.
-    Raises when the session names no such folder: the jobs never fall back to
-    a machine-local directory.
+    A local-mode session without the setting gets a fresh temporary folder; a
+    cluster session without it raises, since a machine-local folder is not
+    visible to the executors.
     """
     sc = spark.sparkContext
     root = None
@@ -60,6 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and current:
         # SparkContext stores its own uniquely named sub-folder.
         root = current.rsplit("/", 1)[0]
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="marketlens-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -84,3 +89,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's file system API (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
