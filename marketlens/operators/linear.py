@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 
 RCOND = 1e-10
-TIE_BREAK = 1e-10
+TIE_BREAK = 1e-6
 
 
 @dataclass
@@ -146,16 +146,21 @@ def lasso_path(Ms: list[np.ndarray], alphas: np.ndarray, weights: np.ndarray | N
     b0 = np.zeros((B, A))
     for b, M in enumerate(Ms):
         n, mx, my, G, c, cyy = centred(M)
-        # A vanishing ridge picks the smallest-norm point where the lasso
-        # minimisers are not unique (an indicator group summing to one).
-        G = G + TIE_BREAK * max(np.diag(G).max(), 1e-300) * np.eye(p) * (np.diag(G) > 0)
+        usable = np.diag(G) > 0
+        coef_scale = max(float(np.max(np.abs(c[usable]) / np.diag(G)[usable])), 1e-300) \
+            if usable.any() else 1.0
         w = np.zeros(p)
         for a in range(A):
             thr = n * alphas[b, a] * wts
-            exact = _active_set(G, c, thr, w)
+            # A vanishing ridge, sized against each coordinate's penalty, picks
+            # one point where the minimisers are not unique (an indicator group
+            # summing to one); it moves the optimality conditions by about
+            # TIE_BREAK relative to the penalty.
+            G_tb = G + np.diag(np.where(usable, TIE_BREAK * thr / coef_scale, 0.0))
+            exact = _active_set(G_tb, c, thr, w)
             if exact is None:
-                w = _coordinate_descent(G, c, thr, w, cyy, tol, max_sweeps)
-                exact = _active_set(G, c, thr, w)
+                w = _coordinate_descent(G_tb, c, thr, w, cyy, tol, max_sweeps)
+                exact = _active_set(G_tb, c, thr, w)
             if exact is not None:
                 w = exact
             W[b, a] = w

@@ -124,7 +124,7 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
         if a != b:
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
@@ -151,7 +151,7 @@ def correlation_with(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
     for i, c in enumerate(cols):
         r = F.when((F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
                    F.try_divide(F.col(f"c{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         entries.append(F.struct(F.lit(c).alias("feature"), r.alias("corr")))
     return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
