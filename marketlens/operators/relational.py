@@ -6,6 +6,8 @@ to any table; the football jobs in :mod:`marketlens.plans` compose them.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,65 +97,88 @@ def distinct_values(df: DataFrame, col: str, count_col: str = "rows") -> DataFra
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
 
 
+_PAIR_SCHEMA = ("col_a string, col_b string, n double, sa double, qa double, sb double, qb double, "
+                "p double, mina double, maxa double, minb double, maxb double")
+
+
 def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` in long form.
 
     Each pair uses the rows where both values are non-null.  A pair with fewer
-    than two such rows, or a constant side, gets null.  One aggregation pass
-    computes every pair with Spark's stable central-moment aggregates.
+    than two such rows, or a side that is constant over them, gets null.
+
+    Each task folds its Arrow batches into pairwise-complete moments with a few
+    matrix products (counts, sums, sums of squares and cross products over the
+    rows where both values are present, plus minima and maxima to detect
+    constant sides), after subtracting the column means so nothing cancels.
+    Spark sums the per-task moments; the correlation is a projection of them.
     Returns ``(col_a, col_b, corr)``.
     """
-    aggs = []
-    names = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = ca.isNotNull() & cb.isNotNull()
-            xa, xb = F.when(both, ca), F.when(both, cb)
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.covar_pop(xa, xb).alias(f"c_{tag}"),
-                     F.var_pop(xa).alias(f"va_{tag}"),
-                     F.var_pop(xb).alias(f"vb_{tag}")]
-            names.append((a, b, tag))
-    moments = df.agg(*aggs)
-    entries = []
-    for a, b, tag in names:
-        r = F.try_divide(F.col(f"c_{tag}"),
-                         F.sqrt(F.col(f"va_{tag}") * F.col(f"vb_{tag}")))
-        r = F.when((F.col(f"va_{tag}") > 0) & (F.col(f"vb_{tag}") > 0), r)
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        else:
-            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    r.alias("corr")))
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    p = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([0.0 if means[i] is None else means[i] for i in range(p)])
+
+    def partial(batches):
+        n = np.zeros((p, p))
+        s = np.zeros((p, p))
+        q = np.zeros((p, p))
+        cross = np.zeros((p, p))
+        lo = np.full((p, p), np.inf)
+        hi = np.full((p, p), -np.inf)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for c in cols]) - shift
+            present = ~np.isnan(x)
+            m = present.astype(np.float64)
+            x0 = np.where(present, x, 0.0)
+            n += m.T @ m
+            s += x0.T @ m
+            q += (x0 * x0).T @ m
+            cross += x0.T @ x0
+            for b in range(p):
+                rows = present[:, b]
+                if rows.any():
+                    sub = np.where(present[rows], x[rows], np.nan)
+                    with np.errstate(all="ignore"):
+                        lo[:, b] = np.fmin(lo[:, b], np.nanmin(np.where(np.isnan(sub), np.inf, sub), 0))
+                        hi[:, b] = np.fmax(hi[:, b], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), 0))
+        a_idx, b_idx = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        a_idx, b_idx = a_idx.ravel(), b_idx.ravel()
+        yield pa.RecordBatch.from_arrays([
+            pa.array([cols[a] for a in a_idx]), pa.array([cols[b] for b in b_idx]),
+            pa.array(n[a_idx, b_idx]), pa.array(s[a_idx, b_idx]), pa.array(q[a_idx, b_idx]),
+            pa.array(s[b_idx, a_idx]), pa.array(q[b_idx, a_idx]), pa.array(cross[a_idx, b_idx]),
+            pa.array(lo[a_idx, b_idx]), pa.array(hi[a_idx, b_idx]),
+            pa.array(lo[b_idx, a_idx]), pa.array(hi[b_idx, a_idx])],
+            names=[f.split()[0] for f in _PAIR_SCHEMA.split(", ")])
+
+    moments = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+               .mapInArrow(partial, _PAIR_SCHEMA)
+               .groupBy("col_a", "col_b").agg(
+                   *[F.sum(c).alias(c) for c in ("n", "sa", "qa", "sb", "qb", "p")],
+                   F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
+                   F.min("minb").alias("minb"), F.max("maxb").alias("maxb")))
+    n_, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    va = F.col("qa") - sa * sa / n_
+    vb = F.col("qb") - sb * sb / n_
+    r = (F.col("p") - sa * sb / n_) / F.sqrt(va * vb)
+    ok = (n_ >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb")) & (va > 0) & (vb > 0)
+    r = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
+               .otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))))
+    return moments.select("col_a", "col_b", r.alias("corr"))
 
 
 def correlation_with(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
     """Pearson correlation of each of ``cols`` with ``target``, pairwise complete.
 
     Returns ``(feature, corr)``; null when fewer than two complete rows or a
-    constant side.  One aggregation pass.
+    constant side.
     """
-    aggs = []
-    t = F.col(target).cast("double")
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        both = x.isNotNull() & t.isNotNull()
-        xa, ta = F.when(both, x), F.when(both, t)
-        aggs += [F.covar_pop(xa, ta).alias(f"c{i}"), F.var_pop(xa).alias(f"va{i}"),
-                 F.var_pop(ta).alias(f"vb{i}")]
-    moments = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(cols):
-        r = F.when((F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
-                   F.try_divide(F.col(f"c{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))))
-        r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        entries.append(F.struct(F.lit(c).alias("feature"), r.alias("corr")))
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = pairwise_correlation(df, [target] + [c for c in cols if c != target])
+    return pairs.where((F.col("col_a") == target) & (F.col("col_b") != target)).select(
+        F.col("col_b").alias("feature"), "corr")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,

@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ from marketlens.operators import linear as la
 from marketlens.operators.moments import grouped_leverage_sums, grouped_moments, require_not_null
 from marketlens.plans.features import KEY, LABEL
 from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, split_feature_table
-from marketlens.session import materialize
 
 RIDGE_ALPHAS = (0.1, 1.0, 10.0)
 PCR_COMPONENTS = 27
@@ -47,22 +47,31 @@ def pcr_name(k: int = PCR_COMPONENTS) -> str:
 
 @dataclass
 class ModelData:
-    """Materialised model rows, their scaling statistics and grouped moments.
+    """Model rows, their scaling statistics and grouped moments.
 
-    Moments are in coordinates ``[1, x - mean, y - label_shift]`` with the
-    training means, so they stay well conditioned.
+    Moments are in coordinates ``[1, x - shift, y - label_shift]``, with a
+    shift close to the means so the sums stay well conditioned; the training
+    and test means and population deviations are read off the same moments.
     """
 
     table: DataFrame
     features: list[str]
-    mean: np.ndarray
-    std: np.ndarray
-    test_mean: np.ndarray
-    test_std: np.ndarray
+    shift: np.ndarray
     label_shift: float
     moments: np.ndarray
+    mean: np.ndarray = None
+    std: np.ndarray = None
+    test_mean: np.ndarray = None
+    test_std: np.ndarray = None
     cache: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        self.mean, self.std = moment_stats(self.train, self.shift)
+        if self.test[0, 0] > 0:
+            self.test_mean, self.test_std = moment_stats(self.test, self.shift)
+        else:
+            self.test_mean, self.test_std = self.mean, self.std
+
     @property
     def p(self) -> int:
         return len(self.features)
@@ -94,15 +103,32 @@ class ModelData:
 
     def scaled(self, M: np.ndarray) -> np.ndarray:
         """Moments with features z-scored by the training statistics."""
-        return la.affine(M, la.scaling_map(self.p, np.zeros(self.p), self.inv_std))
+        return la.affine(M, la.scaling_map(self.p, self.mean - self.shift, self.inv_std))
 
     def self_scaled_test(self) -> np.ndarray:
         """Test moments with test features z-scored by the test rows' own statistics."""
-        T_self = la.scaling_map(self.p, self.test_mean - self.mean, la.inverse_std(self.test_std))
+        T_self = la.scaling_map(self.p, self.test_mean - self.shift, la.inverse_std(self.test_std))
         return la.affine(self.test, T_self)
 
 
+def moment_stats(M: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and population deviations of the features of ``M``.
+
+    A variance that is zero up to rounding (all-equal values) counts as zero,
+    so a constant feature scales to 0.
+    """
+    p = len(shift)
+    n = M[0, 0]
+    mu = M[0, 1:p + 1] / n
+    var = np.diag(M)[1:p + 1] / n - mu * mu
+    mean = shift + mu
+    var = np.where(var <= 1e-24 * np.maximum(1.0, mean * mean), 0.0, var)
+    return mean, np.sqrt(var)
+
+
 _MODEL_DATA: dict[tuple[str, str], ModelData] = {}
+# Rows whose means serve as the moment shift; any rows near the centre do.
+SHIFT_SAMPLE_ROWS = 10_000
 
 
 def model_data(spark: SparkSession, root: str) -> ModelData:
@@ -114,28 +140,22 @@ def model_data(spark: SparkSession, root: str) -> ModelData:
 
 
 def build_model_data(spark: SparkSession, root: str) -> ModelData:
+    """Feature rows (written once), split and folds, and one pass of grouped moments."""
     ft, t = split_feature_table(spark, root)
     feats = ft.features
+    cols = feats + [LABEL]
     group = F.when(F.col("split") == "test", F.lit(TEST_GROUP)).otherwise(
         F.col("fold") * N_INNER_FOLDS + F.col("inner_fold"))
-    t = require_not_null(t.withColumn("_group", group.cast("int")), feats + [LABEL])
-    table = materialize(t, "model-rows")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("ym")]
-    for i, c in enumerate(feats):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    stats = {r["split"]: r for r in table.groupBy("split").agg(*aggs).collect()}
-    if "train" not in stats:
+    table = require_not_null(t.withColumn("_group", group.cast("int")), cols)
+    sample = table.select(*cols).limit(SHIFT_SAMPLE_ROWS).agg(
+        *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = np.array([0.0 if sample[c] is None else float(sample[c]) for c in cols])
+    # Integer features: rounding the shift keeps every shifted value exact.
+    shift[:-1] = np.round(shift[:-1])
+    moments = grouped_moments(table, "_group", cols, shift, N_GROUPS)
+    if moments[:TEST_GROUP, 0, 0].sum() == 0:
         raise ValueError("the feature table has no training rows")
-    tr = stats["train"]
-    mean = np.array([tr[f"m{i}"] for i in range(len(feats))], dtype=np.float64)
-    std = np.array([tr[f"s{i}"] for i in range(len(feats))], dtype=np.float64)
-    te = stats.get("test", tr)
-    test_mean = np.array([te[f"m{i}"] for i in range(len(feats))], dtype=np.float64)
-    test_std = np.array([te[f"s{i}"] for i in range(len(feats))], dtype=np.float64)
-    shift = float(tr["ym"])
-    moments = grouped_moments(table, "_group", feats + [LABEL], np.append(mean, shift), N_GROUPS)
-    return ModelData(table, feats, mean, std, test_mean, test_std, shift, moments)
+    return ModelData(table, feats, shift[:-1], float(shift[-1]), moments)
 
 
 def _plain(v):
@@ -192,15 +212,18 @@ def ols_fold_rmse(spark: SparkSession, root: str) -> DataFrame:
     return _frame(spark, ols_fold_scores(md), "fold int, rows bigint, rmse double")
 
 
-def predictions(md: ModelData, fit: la.Fit) -> DataFrame:
-    """Test rows scored with a scaled-feature model, as one JVM-side projection."""
+def predictions(md: ModelData, fit: la.Fit, extra: tuple = ()) -> DataFrame:
+    """Test rows scored with a scaled-feature model, as one JVM-side projection.
+
+    ``extra`` columns (expressions over the model rows) are carried along.
+    """
     inv = md.inv_std
     pred = F.lit(float(fit.b0 + md.label_shift))
     for c, w, m, s in zip(md.features, fit.w, md.mean, inv):
         if w != 0 and s != 0:
             pred = pred + F.lit(float(w * s)) * (F.col(c).cast("double") - F.lit(float(m)))
     return md.table.where(F.col("split") == "test").select(
-        *KEY, F.col(LABEL).alias("label"), pred.alias("prediction")).withColumn(
+        *KEY, *extra, F.col(LABEL).alias("label"), pred.alias("prediction")).withColumn(
         "residual", F.col("label") - F.col("prediction"))
 
 
@@ -417,21 +440,34 @@ def pca_variances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pca_scores(spark: SparkSession, root: str, k: int = PCR_COMPONENTS) -> DataFrame:
-    """Every feature row projected on the first ``k`` components (long form)."""
+    """Every feature row projected on the first ``k`` components (long form).
+
+    Each task scales its Arrow batches with the training statistics and
+    multiplies by the component matrix (one BLAS product per batch).
+    """
     md = model_data(spark, root)
     comp = components(md)
-    inv = md.inv_std
-    scaled = [(F.col(c).cast("double") - F.lit(float(m))) * F.lit(float(s))
-              for c, m, s in zip(md.features, md.mean, inv)]
-    entries = []
-    for j in range(min(k, md.p)):
-        score = F.lit(float(-comp.vectors[:, j] @ comp.mean))
-        for i, x in enumerate(scaled):
-            v = float(comp.vectors[i, j])
-            if v != 0 and inv[i] != 0:
-                score = score + F.lit(v) * x
-        entries.append(F.struct(F.lit(j + 1).alias("component"), score.alias("score")))
-    return md.table.select(*KEY, F.explode(F.array(*entries)).alias("e")).select(*KEY, "e.*")
+    k = min(k, md.p)
+    basis = comp.vectors[:, :k]
+    offset = basis.T @ comp.mean
+    mean, inv, feats = md.mean, md.inv_std, list(md.features)
+
+    def project(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for c in feats])
+            scores = ((x - mean) * inv) @ basis - offset
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(batch.column("player_id").to_numpy(zero_copy_only=False), k)),
+                pa.array(np.repeat(batch.column("year").to_numpy(zero_copy_only=False), k)),
+                pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), n)),
+                pa.array(scores.ravel())], names=["player_id", "year", "component", "score"])
+
+    return md.table.select(*KEY, *feats).mapInArrow(
+        project, "player_id bigint, year int, component int, score double")
 
 
 def pcr_sweep_scores(md: ModelData) -> dict[int, float]:
@@ -573,3 +609,36 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return _frame(spark, rows, "model string, train_r2 double, cv_rmse double, test_rmse double, "
                                "test_rmse_self_scaled double, penalty double")
 
+
+
+def lasso_test_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the cross-validated lasso for every test row beside the true label."""
+    md = model_data(spark, root)
+    return predictions(md, _lasso_searches(md)[-1]["fit"])
+
+
+def model_residuals_by_league(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out residuals of the four models per current league: rows, mean residual and RMSE.
+
+    The test rows are scored by one projection per model and grouped by the
+    league indicator that is set (null when none is).
+    """
+    md = model_data(spark, root)
+    lasso = _lasso_searches(md)[-1]["fit"]
+    R, pcr = pcr_fit(md)
+    # PCR in scaled-feature coordinates: the component rotation folded into the weights.
+    pcr_feature_fit = la.Fit(pcr.b0 + float(pcr.w @ R[1:-1, 0]), R[1:-1, 1:-1].T @ pcr.w)
+    fits = [(OLS_NAME, ols_train_fit(md)), (LASSO_NAME, lasso),
+            (RIDGE_NAME, ridge_train_fit(md)[1]), (pcr_name(), pcr_feature_fit)]
+    leagues = [f for f in md.features if f.startswith("current_club_domestic_competition_id_")]
+    league = F.lit(None).cast("string")
+    for f in reversed(leagues):
+        league = F.when(F.col(f) == 1, F.lit(f.split("_id_", 1)[1])).otherwise(league)
+    scored = None
+    for name, fit in fits:
+        part = predictions(md, fit, extra=(league.alias("league"),)).select(
+            F.lit(name).alias("model"), "league", "residual")
+        scored = part if scored is None else scored.unionByName(part)
+    return scored.groupBy("model", "league").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"),
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"))
