@@ -6,7 +6,8 @@ into one small matrix per group with a BLAS product, emits the upper triangle
 in long form, and Spark sums the cells with partial aggregation.  The driver
 receives ``groups x d(d+1)/2`` numbers whatever the row count.
 
-Subtracting a shift close to the means (the training means) before
+The task functions use only NumPy and PyArrow, so executors need nothing
+else installed.  Subtracting a shift close to the means (the training means) before
 accumulating keeps the sums of squares from losing digits; values near 2,000
 (years) and labels near 10^7 would otherwise cancel badly.
 """
@@ -32,10 +33,6 @@ def require_not_null(df: DataFrame, cols: list[str], what: str = "feature") -> D
     return df.select(*checked)
 
 
-def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
-
-
 def grouped_moments(df: DataFrame, group_col: str, cols: list[str], shift: np.ndarray,
                     n_groups: int) -> np.ndarray:
     """Moment matrices ``S[g]`` of ``z = [1, cols - shift]`` for groups ``0 .. n_groups-1``.
@@ -56,7 +53,7 @@ def grouped_moments(df: DataFrame, group_col: str, cols: list[str], shift: np.nd
             z = np.empty((batch.num_rows, d))
             z[:, 0] = 1.0
             for k, c in enumerate(cols):
-                z[:, k + 1] = _column(batch, c) - shift[k]
+                z[:, k + 1] = batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) - shift[k]
             for gv in np.unique(g):
                 zg = z[g == gv]
                 acc[gv] += zg.T @ zg
@@ -108,8 +105,9 @@ def grouped_leverage_sums(df: DataFrame, group_col: str, cols: list[str], shift:
             z = np.empty((batch.num_rows, len(feats) + 1))
             z[:, 0] = 1.0
             for k, c in enumerate(feats):
-                z[:, k + 1] = (_column(batch, c) - shift[k]) * scale[k]
-            y = _column(batch, label) - shift[-1]
+                z[:, k + 1] = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                               - shift[k]) * scale[k]
+            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64) - shift[-1]
             for gv in np.unique(g):
                 rows = g == gv
                 zg, yg = z[rows], y[rows]

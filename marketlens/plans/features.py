@@ -276,7 +276,7 @@ def group_indicator_check(spark: SparkSession, root: str) -> DataFrame:
         total = F.lit(0)
         for name in cols:
             total = total + F.col(name)
-        groups.append(F.struct(F.lit(c + "_*").alias("group_name"),
+        groups.append(F.struct(F.lit(c).alias("group_name"),
                                total.cast("int").alias("levels_set")))
     return (ft.table.select(F.explode(F.array(*groups)).alias("g")).select("g.*")
             .groupBy("group_name", "levels_set").agg(F.count(F.lit(1)).alias("player_years")))
@@ -494,10 +494,10 @@ FROM s GROUP BY 1, 2
 GROUP_INDICATOR_CHECK_SQL = f"""
 WITH t AS ({FEATURE_TABLE_SQL}),
 g AS (
-  SELECT 'position_*' AS group_name,
+  SELECT 'position' AS group_name,
     position_Attack + position_Defender + position_Goalkeeper + position_Midfield AS s FROM t
-  UNION ALL SELECT 'foot_*', foot_Both + foot_Left + foot_Right FROM t
-  UNION ALL SELECT 'current_club_domestic_competition_id_*',
+  UNION ALL SELECT 'foot', foot_Both + foot_Left + foot_Right FROM t
+  UNION ALL SELECT 'current_club_domestic_competition_id',
     {' + '.join(f'current_club_domestic_competition_id_{c}' for c in LEAGUE_CODES)} FROM t)
 SELECT group_name, CAST(s AS INT) AS levels_set, CAST(count(*) AS BIGINT) AS player_years
 FROM g GROUP BY 1, 2
