@@ -362,7 +362,8 @@ PANEL_NUMERIC = ["player_id", "year", LABEL, "contract_expiration_year", *MEASUR
 
 def panel_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every pair of the 13 numeric panel columns."""
-    return pairwise_correlation(feature_rows(spark, root), PANEL_NUMERIC)
+    rows = materialize(feature_rows(spark, root).select(*PANEL_NUMERIC), "panel-rows")
+    return pairwise_correlation(rows, PANEL_NUMERIC)
 
 
 def correlation_grid(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import duckdb
@@ -9,10 +8,6 @@ from marketlens.session import build_session
 TABLES = ["players", "clubs", "player_valuations", "appearances", "new_players"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     ck = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -23,10 +18,6 @@ def spark():
     session.stop()
 
 
-def sf(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def duck():
     cache = {}

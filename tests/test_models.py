@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import sf
+from datasets import sf
 from marketlens.operators import linear as la
 from marketlens.plans import models, scoring
 from marketlens.plans.features import LABEL

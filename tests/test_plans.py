@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf
+from datasets import sf
 from marketlens.plans import explore, features
 
 

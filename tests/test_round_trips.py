@@ -6,8 +6,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from compare import assert_frames_match
-from conftest import sf
+from frame_checks import assert_frames_match
+from datasets import sf
 from marketlens.operators.encoding import CategoryVocabulary
 from marketlens.plans import features, models, scoring
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from compare import assert_frames_match
-from conftest import sf
+from frame_checks import assert_frames_match
+from datasets import sf
 from marketlens.plans import explore, features, scoring, splits
 
 CASES = [
