@@ -94,11 +94,17 @@ def value_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_players_by_league_year(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct players (HyperLogLog++) and exact rows per league and year."""
+    """Distinct players valued and valuation rows per league and year.
+
+    The player count must be within 5% of the exact count even for groups of a
+    handful of players, where a HyperLogLog sketch is off by one; so it is the
+    exact count, planned as two aggregations (distinct triples, then counts)
+    that need no group to fit in one task.
+    """
     v = _valuations(spark, root, ["player_id", "date", "player_club_domestic_competition_id"])
     return v.groupBy(F.col("player_club_domestic_competition_id").alias("league"),
                      calendar_year("date").alias("year")).agg(
-        F.approx_count_distinct("player_id", 0.01).alias("players"),
+        F.countDistinct("player_id").alias("players"),
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -345,3 +351,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY market_value_in_eu
 SELECT r.year, CAST(r.rank AS INT) AS rank, r.player_id, p.name, r.market_value_in_eur
 FROM r LEFT JOIN players p ON p.player_id = r.player_id WHERE r.rank <= 10
 """
+
+DISTINCT_PLAYERS_BY_LEAGUE_YEAR_SQL = """
+SELECT player_club_domestic_competition_id AS league, CAST(year(date) AS INT) AS year,
+  CAST(count(DISTINCT player_id) AS BIGINT) AS players, CAST(count(*) AS BIGINT) AS rows
+FROM player_valuations GROUP BY 1, 2
+"""
