@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = (SparkSession.builder.appName(f"marketlens-{args.job}")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.sql.adaptive.enabled", "true").getOrCreate())
-    JOBS[args.job](spark, args.source_dir).write.mode("overwrite").parquet(args.output_dir)
+    JOBS[args.job](spark, args.source_dir).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -40,7 +40,7 @@ class CategoryVocabulary:
         return spark.createDataFrame(self.rows(), VOCABULARY_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryVocabulary:

@@ -150,7 +150,7 @@ class FeatureTable:
 
     def write(self, path: str) -> None:
         """Store the table keyed by (player_id, year) with its vocabulary beside it."""
-        self.table.write.mode("overwrite").parquet(f"{path}/rows")
+        self.table.write.mode("errorifexists").parquet(f"{path}/rows")
         self.vocabulary.save(self.table.sparkSession, f"{path}/vocabulary")
 
 
@@ -234,7 +234,7 @@ def feature_table_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def write_sorted_feature_table(df: DataFrame, path: str) -> None:
     """Write rows so that files, in name order, hold ascending (player_id, year)."""
-    df.orderBy(*KEY).write.mode("overwrite").parquet(path)
+    df.orderBy(*KEY).write.mode("errorifexists").parquet(path)
 
 
 def feature_table_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -49,7 +49,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def write_holdout(df: DataFrame, path: str) -> None:
     """Store split and fold beside the feature rows for the model jobs."""
-    assign_holdout(df).write.mode("overwrite").parquet(path)
+    assign_holdout(df).write.mode("errorifexists").parquet(path)
 
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:

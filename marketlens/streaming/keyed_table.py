@@ -1,18 +1,21 @@
 """A keyed table kept current by upserts from micro-batches or refresh batches.
 
-Each upsert writes the changed rows to its own ``batch=<id>`` folder,
-replacing whatever an earlier attempt of the same batch left there, so a
-replayed batch changes nothing.  Reading takes, per key, the row of the highest
-batch: a merge on read that needs one shuffle by key and no rewrite of rows
-that did not change.
+Each upsert writes the changed rows to a new folder ``_batch=<id>/_attempt=<n>``;
+nothing is ever deleted or rewritten.  A replayed batch writes the same rows
+again under a new attempt, so it changes nothing.  Reading takes, per key, the
+row of the highest batch (attempts of one batch hold equal rows): a merge on
+read that needs one shuffle by key and no rewrite of rows that did not change.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
+ATTEMPT_COL = "_attempt"
 
 
 class KeyedTable:
@@ -23,16 +26,17 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/versions/{BATCH_COL}={int(batch_id)}"
+    def _attempt_path(self, batch_id: int) -> str:
+        return (f"{self.path}/versions/{BATCH_COL}={int(batch_id)}/"
+                f"{ATTEMPT_COL}={uuid.uuid4().hex[:16]}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the new version of their keys, idempotently per batch."""
-        rows.write.mode("overwrite").parquet(self._batch_path(batch_id))
+        """Store ``rows`` as the new version of their keys; replaying a batch changes nothing."""
+        rows.write.mode("errorifexists").parquet(self._attempt_path(batch_id))
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
         versions = self.spark.read.parquet(f"{self.path}/versions")
         w = Window.partitionBy(*self.key).orderBy(F.col(BATCH_COL).desc())
         return (versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                .drop("_rn", BATCH_COL))
+                .drop("_rn", BATCH_COL, ATTEMPT_COL))

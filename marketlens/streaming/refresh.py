@@ -5,7 +5,10 @@ Per batch:
 1. keep the batch's valuation rows not seen before (whole-row comparison) and
    its appearances with an unseen ``appearance_id`` - an anti-join against the
    stored history of earlier batches only, so rerunning a batch yields the
-   same rows - and store them under ``batch=<id>/year=<y>``;
+   same rows - and append them under ``batch=<id>/year=<y>``.  Nothing is
+   deleted: a rerun appends the same rows again, and every read of the history
+   de-duplicates (whole valuation rows, appearance ids) as the feature build
+   does anyway;
 2. the touched player-years are the keys of those new rows;
 3. recompute the feature rows of just those keys from the stored history
    (reads prune to the touched years) and upsert them into the keyed table;
@@ -77,9 +80,8 @@ class FeatureStore:
         if seen_a is not None:
             apps = apps.join(seen_a.select("appearance_id"), "appearance_id", "left_anti")
         for name, df in (("valuations", vals), ("appearances", apps)):
-            (df.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "year")
-             .parquet(self._history(name)))
+            (df.withColumn("batch", F.lit(int(batch_id))).write.mode("append")
+             .partitionBy("batch", "year").parquet(self._history(name)))
         touched = (self.spark.read.parquet(self._history("valuations")).where(F.col("batch") == batch_id)
                    .select("player_id", "year")
                    .unionByName(self.spark.read.parquet(self._history("appearances"))
@@ -93,7 +95,7 @@ class FeatureStore:
         rows = clean_feature_rows(player_year_panel_frame(players, clubs, hist_v.drop("year"),
                                                           hist_a.drop("year")))
         self.rows.upsert(rows, batch_id)
-        self.spark.createDataFrame([(int(batch_id),)], "batch int").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(int(batch_id),)], "batch int").write.mode("ignore").parquet(
             self._commit_marker(batch_id))
 
     def current_rows(self) -> DataFrame:

@@ -9,9 +9,9 @@ by streaming de-duplication (state keyed by the whole row, or by
 to local disk and is checkpointed with the query.
 
 Each micro-batch's changed keys are upserted into a :class:`KeyedTable`
-inside ``foreachBatch``; batch ids are stable across restarts and the upsert
-of a batch overwrites its own folder, so a restart after a stop neither loses
-nor doubles a row.
+inside ``foreachBatch``; batch ids are stable across restarts and a replayed
+batch writes equal rows under the same batch id, so a restart after a stop
+neither loses nor doubles a row.
 """
 
 from __future__ import annotations
