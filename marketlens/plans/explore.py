@@ -357,3 +357,37 @@ SELECT player_club_domestic_competition_id AS league, CAST(year(date) AS INT) AS
   CAST(count(DISTINCT player_id) AS BIGINT) AS players, CAST(count(*) AS BIGINT) AS rows
 FROM player_valuations GROUP BY 1, 2
 """
+
+
+def player_value_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's yearly mean value beside the previous valued year's, with the change.
+
+    The window runs per player over that player's yearly means (at most one row
+    per calendar year), so even the most valued player's partition stays small.
+    """
+    from pyspark.sql import Window
+
+    labels = yearly_labels(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
+    w = Window.partitionBy("player_id").orderBy("year")
+    prev_value = F.lag("market_value_in_eur").over(w)
+    prev_year = F.lag("year").over(w)
+    return labels.select(
+        "player_id", "year", "market_value_in_eur", prev_year.alias("previous_year"),
+        prev_value.alias("previous_value"),
+        (F.col("market_value_in_eur") - prev_value).alias("change"),
+        F.when(prev_value > 0, F.col("market_value_in_eur") / prev_value - 1).alias("growth"))
+
+
+PLAYER_VALUE_TRAJECTORY_SQL = """
+WITH l AS (SELECT player_id, CAST(year(date) AS INT) AS year, avg(market_value_in_eur) AS market_value_in_eur
+      FROM (SELECT DISTINCT * FROM player_valuations) v WHERE player_id IS NOT NULL AND date IS NOT NULL
+      GROUP BY 1, 2 HAVING avg(market_value_in_eur) IS NOT NULL)
+SELECT player_id, year, market_value_in_eur,
+  lag(year) OVER (PARTITION BY player_id ORDER BY year) AS previous_year,
+  lag(market_value_in_eur) OVER (PARTITION BY player_id ORDER BY year) AS previous_value,
+  market_value_in_eur - lag(market_value_in_eur) OVER (PARTITION BY player_id ORDER BY year) AS change,
+  CASE WHEN lag(market_value_in_eur) OVER (PARTITION BY player_id ORDER BY year) > 0
+    THEN market_value_in_eur / lag(market_value_in_eur) OVER (PARTITION BY player_id ORDER BY year) - 1
+  END AS growth
+FROM l
+"""

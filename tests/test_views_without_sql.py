@@ -122,3 +122,17 @@ def test_component_choice_follows_the_rule(spark, root):
     ols = models.ols_fold_rmse(spark, root).toPandas()["rmse"].mean()
     assert np.allclose(curve["baseline_rmse"], ols)
     assert np.allclose(curve["gap"], curve["cv_rmse"] - ols)
+
+
+def test_feature_drift_matches_pandas(spark, root):
+    from marketlens.plans.scoring import scoring_feature_drift
+    md = models.model_data(spark, root)
+    req = spark.read.parquet(f"{root}/new_players.parquet").toPandas()
+    got = scoring_feature_drift(spark, root).toPandas().set_index("feature")
+    for i, f in enumerate(md.features):
+        x = req[f].astype(float)
+        assert got.loc[f, "request_mean"] == pytest.approx(x.mean(), rel=1e-12)
+        assert got.loc[f, "request_std"] == pytest.approx(x.std(ddof=0), rel=1e-9, abs=1e-12)
+        if md.std[i] > 0:
+            assert got.loc[f, "shift_in_sd"] == pytest.approx((x.mean() - md.mean[i]) / md.std[i],
+                                                              rel=1e-9, abs=1e-12)
