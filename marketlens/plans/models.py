@@ -139,6 +139,11 @@ def model_data(spark: SparkSession, root: str) -> ModelData:
     return _MODEL_DATA[key]
 
 
+def clear_model_cache() -> None:
+    """Forget the model inputs built so far (after the source tables changed)."""
+    _MODEL_DATA.clear()
+
+
 def build_model_data(spark: SparkSession, root: str) -> ModelData:
     """Feature rows (written once), split and folds, and one pass of grouped moments."""
     ft, t = split_feature_table(spark, root)

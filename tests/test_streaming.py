@@ -61,3 +61,14 @@ def test_scoring_stream_delivers_each_request_once(spark, tmp_path):
     want = df.select("request_id", F.bround(model.prediction(), 0).alias("p")).toPandas()
     merged = got.merge(want, on="request_id")
     assert (merged["prediction"] == merged["p"]).all()
+
+
+def test_keyed_table_compaction_keeps_contents(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    t.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    t.upsert(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
+    before = sorted(tuple(r) for r in t.read().collect())
+    t.compact(1)
+    assert sorted(tuple(r) for r in t.read().collect()) == before
+    t.upsert(spark.createDataFrame([(1, "d"), (3, "e")], "k int, v string"), 2)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "d"), (2, "c"), (3, "e")]
