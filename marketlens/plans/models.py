@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import linear as la
+from marketlens.operators.encoding import CategoryVocabulary
 from marketlens.operators.moments import grouped_leverage_sums, grouped_moments, require_not_null
 from marketlens.plans.features import KEY, LABEL
 from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, split_feature_table
@@ -59,6 +60,7 @@ class ModelData:
     shift: np.ndarray
     label_shift: float
     moments: np.ndarray
+    vocabulary: CategoryVocabulary | None = None
     mean: np.ndarray = None
     std: np.ndarray = None
     test_mean: np.ndarray = None
@@ -160,7 +162,7 @@ def build_model_data(spark: SparkSession, root: str) -> ModelData:
     moments = grouped_moments(table, "_group", cols, shift, N_GROUPS)
     if moments[:TEST_GROUP, 0, 0].sum() == 0:
         raise ValueError("the feature table has no training rows")
-    return ModelData(table, feats, shift[:-1], float(shift[-1]), moments)
+    return ModelData(table, feats, shift[:-1], float(shift[-1]), moments, ft.vocabulary)
 
 
 def _plain(v):

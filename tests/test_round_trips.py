@@ -33,6 +33,7 @@ def test_model_round_trip_scores_alike(spark, tmp_path):
     model.save(spark, str(tmp_path / "m"))
     back = scoring.LinearModel.load(spark, str(tmp_path / "m"))
     assert back.features == model.features and back.intercept == model.intercept
+    assert back.vocabulary == model.vocabulary and back.vocabulary is not None
     assert np.array_equal(back.coefficients, model.coefficients)
     req = scoring.read_requests(spark, root)
     a = scoring.score(req, model).toPandas().sort_values("request_id").reset_index(drop=True)
