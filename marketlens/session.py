@@ -33,8 +33,6 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        # Commit only the changes of each micro-batch, not a full state snapshot.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
