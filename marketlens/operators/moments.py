@@ -7,9 +7,10 @@ in long form, and Spark sums the cells with partial aggregation.  The driver
 receives ``groups x d(d+1)/2`` numbers whatever the row count.
 
 The task functions use only NumPy and PyArrow, so executors need nothing
-else installed.  Subtracting a shift close to the means (the training means) before
-accumulating keeps the sums of squares from losing digits; values near 2,000
-(years) and labels near 10^7 would otherwise cancel badly.
+else installed.  Subtracting a shift close to the means (say, the means of a
+bounded sample) before accumulating keeps the sums of squares from losing
+digits; values near 2,000 (years) and labels near 10^7 would otherwise cancel
+badly.
 """
 
 from __future__ import annotations

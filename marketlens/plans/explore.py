@@ -391,3 +391,36 @@ SELECT player_id, year, market_value_in_eur,
   END AS growth
 FROM l
 """
+
+
+def club_value_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per club named in the valuation and calendar year: valued players and their values.
+
+    Identical repeated valuation rows count once.  The aggregate is partial
+    before its shuffle; the club names come from the fixed-size register,
+    broadcast after a size check.
+    """
+    v = _valuations(spark, root).dropDuplicates().where(
+        F.col("current_club_id").isNotNull() & F.col("date").isNotNull())
+    totals = v.groupBy(F.col("current_club_id").alias("club_id"),
+                       calendar_year("date").alias("year")).agg(
+        F.countDistinct("player_id").alias("players"),
+        F.count("market_value_in_eur").alias("valuations"),
+        F.avg("market_value_in_eur").alias("mean_value"),
+        F.max("market_value_in_eur").cast("double").alias("max_value"))
+    names = bounded_broadcast(read_table(spark, root, "clubs", ["club_id", "name"]),
+                              MAX_BROADCAST_CLUBS)
+    return totals.join(names, "club_id", "left").select(
+        "club_id", "year", F.col("name").alias("club_name"), "players", "valuations",
+        "mean_value", "max_value")
+
+
+CLUB_VALUE_BY_YEAR_SQL = """
+SELECT v.current_club_id AS club_id, CAST(year(v.date) AS INT) AS year, c.name AS club_name,
+  CAST(count(DISTINCT v.player_id) AS BIGINT) AS players,
+  CAST(count(v.market_value_in_eur) AS BIGINT) AS valuations,
+  avg(v.market_value_in_eur) AS mean_value, CAST(max(v.market_value_in_eur) AS DOUBLE) AS max_value
+FROM (SELECT DISTINCT * FROM player_valuations) v LEFT JOIN clubs c ON c.club_id = v.current_club_id
+WHERE v.current_club_id IS NOT NULL AND v.date IS NOT NULL
+GROUP BY v.current_club_id, year(v.date), c.name
+"""

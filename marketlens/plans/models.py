@@ -2,12 +2,13 @@
 
 One plan feeds every model:
 
-1. the feature table with its split and folds is written once to the shared
-   folder (lineage cut; executors lost later only recompute that read);
-2. one aggregation gives per-split means and population deviations;
-3. one pass gives the moment matrices of 51 groups: each (fold, inner fold) of
-   the training rows, plus the test rows;
-4. ridge's exact leave-one-out errors take one more pass over the training
+1. the feature rows are written once to the shared folder (lineage cut;
+   executors lost later only recompute that read); split and folds are a
+   projection of their keys;
+2. one pass gives the moment matrices of 51 groups: each (fold, inner fold) of
+   the training rows, plus the test rows; the training and test means and
+   population deviations are read off the same matrices;
+3. ridge's exact leave-one-out errors take one more pass over the training
    rows, for every penalty and every fold-excluded training set at once.
 
 Everything else (fits per fold, the lasso paths of the nested search, the
