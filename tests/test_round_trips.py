@@ -71,3 +71,18 @@ def test_least_squares_agrees_with_mllib(spark):
     diff = np.abs(merged["prediction"] - merged["mllib"])
     assert diff.max() <= 1e-6 * merged["mllib"].abs().max(), diff.max()
     assert fitted.summary.r2 == pytest.approx(models.ols_train_r2(spark, root).first()["r2"], rel=1e-6)
+
+
+def test_sorted_write_orders_rows_across_files(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = str(tmp_path / "sorted")
+    table = features.feature_table(spark, sf("sf0.01"))
+    features.write_sorted_feature_table(table.repartition(5), out)
+    files = sorted(glob.glob(f"{out}/part-*.parquet"))
+    keys = [tuple(k) for f in files
+            for k in pq.read_table(f, columns=["player_id", "year"]).to_pandas().itertuples(index=False)]
+    assert len(keys) == table.count()
+    assert keys == sorted(keys) and len(set(keys)) == len(keys)
