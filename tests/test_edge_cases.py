@@ -201,3 +201,25 @@ def test_feature_table_columns(spark):
     want = ["player_id", "year", "market_value_in_eur"] + ft.features
     assert ft.table.columns == want
     assert len(ft.features) == len(ft.vocabulary.features()) + 9
+
+
+def test_feature_table_names_a_missing_source_column(spark, tmp_path):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for t in ("players", "clubs", "player_valuations", "appearances"):
+        df = spark.read.parquet(f"{src}/{t}.parquet")
+        if t == "clubs":
+            df = df.drop("stadium_seats")
+        df.write.parquet(str(tmp_path / f"{t}.parquet"))
+    with pytest.raises(SchemaError, match="clubs: column 'stadium_seats' is missing"):
+        features.feature_table(spark, str(tmp_path))
+
+
+def test_clean_valuations_names_bad_date_text(spark, tmp_path):
+    # Made-up valuation rows; the second carries a date text that does not parse.
+    rows = [(1, 2020, "2020-01-04", dt.date(2020, 1, 4), dt.date(2019, 12, 30), 1000, 1, "GB1"),
+            (2, 2020, "04/01/2020", dt.date(2020, 1, 4), dt.date(2019, 12, 30), 2000, 1, "GB1")]
+    spark.createDataFrame(rows, SCHEMAS["player_valuations"]).write.parquet(
+        str(tmp_path / "player_valuations.parquet"))
+    from marketlens.plans.explore import clean_valuations
+    with pytest.raises(Exception, match="04/01/2020"):
+        clean_valuations(spark, str(tmp_path)).collect()
