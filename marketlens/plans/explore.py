@@ -424,3 +424,42 @@ FROM (SELECT DISTINCT * FROM player_valuations) v LEFT JOIN clubs c ON c.club_id
 WHERE v.current_club_id IS NOT NULL AND v.date IS NOT NULL
 GROUP BY v.current_club_id, year(v.date), c.name
 """
+
+
+def player_minutes_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's minutes for a club in a year and their share of that club's minutes.
+
+    Appearances sharing an id count once.  Minutes are summed per
+    (club played for, year, player) first, so the per-club window only sees one
+    row per squad member, never the raw appearances.
+    """
+    from pyspark.sql import Window
+
+    cols = ["appearance_id", "player_id", "player_club_id", "date", "minutes_played"]
+    a = distinct_appearances(read_table(spark, root, "appearances", cols), cols)
+    per_player = (a.where(F.col("player_club_id").isNotNull() & F.col("player_id").isNotNull()
+                          & F.col("date").isNotNull())
+                  .groupBy(F.col("player_club_id").alias("club_id"),
+                           calendar_year("date").alias("year"), "player_id")
+                  .agg(F.count(F.lit(1)).alias("games"),
+                       F.coalesce(F.sum(F.col("minutes_played").cast("long")), F.lit(0)).alias("minutes")))
+    club = Window.partitionBy("club_id", "year")
+    total = F.sum("minutes").over(club)
+    return per_player.select("club_id", "year", "player_id", "games", "minutes",
+                             total.alias("club_minutes"),
+                             F.when(total > 0, F.col("minutes") / total).alias("share"))
+
+
+PLAYER_MINUTES_SHARE_SQL = """
+WITH p AS (
+  SELECT player_club_id AS club_id, CAST(year(date) AS INT) AS year, player_id,
+    CAST(count(*) AS BIGINT) AS games, CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS minutes
+  FROM (SELECT DISTINCT ON (appearance_id) * FROM appearances) a
+  WHERE player_club_id IS NOT NULL AND player_id IS NOT NULL AND date IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT club_id, year, player_id, games, minutes,
+  CAST(sum(minutes) OVER (PARTITION BY club_id, year) AS BIGINT) AS club_minutes,
+  CASE WHEN sum(minutes) OVER (PARTITION BY club_id, year) > 0
+    THEN minutes / sum(minutes) OVER (PARTITION BY club_id, year) END AS share
+FROM p
+"""
