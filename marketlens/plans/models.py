@@ -31,13 +31,19 @@ from marketlens.operators.moments import grouped_leverage_sums, grouped_moments,
 from marketlens.plans.features import KEY, LABEL
 from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, split_feature_table
 
+# Candidate ridge penalties, chosen among by exact leave-one-out error.
 RIDGE_ALPHAS = (0.1, 1.0, 10.0)
+# Principal components kept by the reported PCR model.
 PCR_COMPONENTS = 27
+# Lasso path: this many penalties, log-spaced from the all-zero penalty down a factor 1000.
 N_ALPHAS = 100
+# Moment groups: fold x inner fold of the training rows, then one group of test rows.
 TEST_GROUP = N_FOLDS * N_INNER_FOLDS
 N_GROUPS = TEST_GROUP + 1
+# Relative margin over the best CV error within which the fewest components are chosen.
 COMPONENT_TOLERANCE = 0.001
 
+# Model labels of the comparison report.
 OLS_NAME = "Linear Regression"
 LASSO_NAME = "Lasso Regression"
 RIDGE_NAME = "Ridge Regression"

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import hash_fraction_key
 from marketlens.plans.features import KEY, LABEL, FeatureTable, build_feature_table
 
+# Seed mixed into every split hash, the number of training folds, and the
+# number of inner folds a tuned penalty is searched over.
 SEED = 42
 N_FOLDS = 10
 N_INNER_FOLDS = 5
