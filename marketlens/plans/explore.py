@@ -463,3 +463,36 @@ SELECT club_id, year, player_id, games, minutes,
     THEN minutes / sum(minutes) OVER (PARTITION BY club_id, year) END AS share
 FROM p
 """
+
+
+def value_vs_minutes_share(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean value beside the minutes share at the club the player played for most.
+
+    The main club of a player-year is the one with the most minutes (ties to
+    the lower club id).  Only player-years with a non-null yearly mean value
+    and at least one game take part.
+    """
+    from pyspark.sql import Window
+
+    shares = player_minutes_share(spark, root)
+    main = Window.partitionBy("player_id", "year").orderBy(F.col("minutes").desc(), F.col("club_id"))
+    top = (shares.withColumn("_rn", F.row_number().over(main)).where(F.col("_rn") == 1)
+           .select("player_id", "year", F.col("club_id").alias("main_club_id"), "games", "minutes",
+                   F.col("share").alias("minutes_share")))
+    labels = yearly_labels(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
+    return labels.join(top, ["player_id", "year"], "inner").select(
+        "player_id", "year", "market_value_in_eur", "main_club_id", "games", "minutes",
+        "minutes_share")
+
+
+VALUE_VS_MINUTES_SHARE_SQL = f"""
+WITH s AS ({PLAYER_MINUTES_SHARE_SQL}),
+t AS (SELECT *, row_number() OVER (PARTITION BY player_id, year ORDER BY minutes DESC, club_id) AS rn
+      FROM s),
+l AS (SELECT player_id, CAST(year(date) AS INT) AS year, avg(market_value_in_eur) AS market_value_in_eur
+      FROM (SELECT DISTINCT * FROM player_valuations) v WHERE player_id IS NOT NULL AND date IS NOT NULL
+      GROUP BY 1, 2 HAVING avg(market_value_in_eur) IS NOT NULL)
+SELECT l.player_id, l.year, l.market_value_in_eur, t.club_id AS main_club_id, t.games, t.minutes,
+  t.share AS minutes_share
+FROM l JOIN t ON t.player_id = l.player_id AND t.year = l.year AND t.rn = 1
+"""
