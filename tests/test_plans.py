@@ -51,3 +51,11 @@ def test_top_k_limits_before_the_shuffle(spark, root):
 def test_argmax_is_a_top_one(spark, root):
     p = plan(explore.most_valuable_player(spark, root))
     assert "TakeOrderedAndProject" in p
+
+
+def test_hot_player_is_pre_aggregated(spark, root):
+    p = plan(features.player_year_stats(spark, root))
+    # Repeats are removed on a uniform key, then yearly sums are partial before their shuffle.
+    assert "hashpartitioning(appearance_id" in p
+    assert "partial_sum" in p
+    assert p.index("hashpartitioning(appearance_id") < p.index("hashpartitioning(player_id")
