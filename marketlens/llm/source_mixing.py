@@ -17,7 +17,7 @@ from marketlens.session import materialize
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-_BINS = 1 << 16
+_BINS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
