@@ -65,8 +65,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc`` holds the row as it was, with all its columns; ``text`` is what stays. Null stays null,
     and texts that repeat nothing stay as they are. A text that is wholly a later copy becomes empty.
     """
+    # What is covered grows with the corpus, so it is merged with the texts and never broadcast.
     covered = materialize(repeated_lines(docs), "covered-lines").select(
-        F.col("doc_id").alias("covered_id"), "text_key", "covered")
+        F.col("doc_id").alias("covered_id"), "text_key", "covered").hint("merge")
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(covered, (F.col("doc.doc_id") == F.col("covered_id"))
                        & (_row_key(F.col("doc.text")) == F.col("text_key")), "left")
