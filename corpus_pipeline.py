@@ -15,9 +15,9 @@ from marketlens.session import materialize
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return docs.join(found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id").distinct(),
-                     "doc_id", "left_anti").select(docs.columns)
+    names = [name if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)]
+    found = language_id.identify(docs.toDF(*names), language_id.train(docs), keep=tuple(names))
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(names).toDF(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,8 +31,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates."""
     groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(),
-                     "doc_id", "left_semi").select(docs.columns)
+    # The copies grow with the corpus, so they are merged with the documents and never broadcast.
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().hint("merge")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

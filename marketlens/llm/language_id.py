@@ -125,25 +125,27 @@ def train(labelled: DataFrame, per_language: int = 200, max_chars: int = 20_000)
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 
-def identify(docs: DataFrame, model: KernelModel) -> DataFrame:
-    """The language of every whole text: (doc_id, lang_pred, score), one row per row of ``docs``.
+def identify(docs: DataFrame, model: KernelModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The language of every whole text: the columns ``keep``, lang_pred and score, one row per row of ``docs``.
 
     A text that is null or holds no letter is ``und`` with score 0. Letters that the model never
     saw leave all scores at 0, and then the first language by name is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(*keep, *(["text"] if "text" not in keep else []))
+    text = rows.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(start, _BATCH)
-                languages, scores = score_texts(shared.value, part.column(1).to_pylist())
+                languages, scores = score_texts(shared.value, part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(languages, pa.string()), pa.array(scores)],
-                    names=["doc_id", "lang_pred", "score"])
+                    [*part.columns[:len(keep)], pa.array(languages, pa.string()), pa.array(scores)],
+                    names=[*keep, "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, lang_pred string, score double")
+    types = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields[:len(keep)])
+    return rows.mapInArrow(score, f"{types}, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
