@@ -1,8 +1,7 @@
-"""One-hot encoding with a vocabulary learned from the data and kept with the model.
+"""One-hot encoding with a vocabulary that is declared or learned, and kept with the model.
 
-Fitting is one small aggregation: the distinct non-null levels of each
-category column (capped, so a column that is really free text fails instead of
-flooding the driver).  Encoding is a narrow projection of ``when`` expressions,
+Learning is one small aggregation: the distinct non-null levels of each
+category column.  Encoding is a narrow projection of ``when`` expressions,
 so it stays inside whole-stage code generation and needs no shuffle.
 """
 
@@ -66,24 +65,15 @@ class CategoryVocabulary:
         return df.select(*keep, *indicators)
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str], max_levels: int = 10_000) -> CategoryVocabulary:
+def fit_vocabulary(df: DataFrame, columns: list[str]) -> CategoryVocabulary:
     """Learn the distinct non-null levels of ``columns``; null never forms a level.
 
-    Raises when a column holds more than ``max_levels`` distinct values, which
-    bounds what reaches the driver.
+    Every level becomes a column when rows are encoded, so this is for columns of few levels.
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
         for c in columns])).alias("e")).select("e.*").where(F.col("level").isNotNull())
-    cap = max_levels * len(columns) + 1
-    found = stacked.distinct().limit(cap).collect()
-    if len(found) >= cap:
-        raise ValueError(f"more than {max_levels} levels in one of {columns}")
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in found:
-        levels[r["column"]].append(r["level"])
-    for c in columns:
-        if len(levels[c]) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} levels")
-        levels[c].sort()
-    return CategoryVocabulary(levels)
+    for row in stacked.distinct().collect():
+        levels[row["column"]].append(row["level"])
+    return CategoryVocabulary({c: sorted(found) for c, found in levels.items()})

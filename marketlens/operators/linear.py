@@ -113,6 +113,10 @@ def ridge_system(M: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
 
 # ---------------------------------------------------------------- lasso
 
+# A fit whose optimality conditions are violated by more than this is not returned.
+UNSOLVED = 1e-6
+
+
 def lasso_alpha_max(M: np.ndarray) -> float:
     """Smallest penalty with an all-zero solution: max |Xc^T yc| / n."""
     n, *_ , cxy, _ = centred(M)
@@ -163,11 +167,21 @@ def lasso_path(Ms: list[np.ndarray], alphas: np.ndarray, weights: np.ndarray | N
                 exact = _active_set(G_tb, c, thr, w)
             if exact is not None:
                 w = exact
+            elif (left := _violation(G_tb, c, thr, w)) > UNSOLVED:
+                raise ArithmeticError(f"lasso at penalty {alphas[b, a]:.6g} is not solved: its optimality "
+                                      f"conditions are violated by {left:.3g} of the largest gradient")
             W[b, a] = w
             b0[b, a] = my - w @ mx
     return b0, W
 
 
+def _violation(G: np.ndarray, c: np.ndarray, thr: np.ndarray, w: np.ndarray) -> float:
+    """Largest breach of the lasso's optimality conditions, relative to the gradient at zero."""
+    gradient = c - G @ w
+    breach = np.where(w != 0, np.abs(gradient - np.sign(w) * thr), np.maximum(np.abs(gradient) - thr, 0))
+    return float(np.max(breach[np.diag(G) > 0], initial=0) / max(np.max(np.abs(c)), 1e-300))
+
+
 def _coordinate_descent(G, c, thr, w, cyy, tol, max_sweeps):
     w = w.copy()
     diag = np.diag(G).copy()

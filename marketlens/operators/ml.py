@@ -62,9 +62,8 @@ class MomentRegression(Estimator, _RegressionParams):
         cols = self.getOrDefault(self.inputCols)
         label = self.getOrDefault(self.labelCol)
         data = require_not_null(dataset.select(*cols, label), cols + [label])
-        sample = data.limit(10_000).agg(*[F.avg(F.col(c).cast("double")).alias(c)
-                                          for c in cols + [label]]).first()
-        shift = np.array([0.0 if sample[c] is None else float(sample[c]) for c in cols + [label]])
+        means = data.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols + [label]]).first()
+        shift = np.array([0.0 if means[c] is None else float(means[c]) for c in cols + [label]])
         M = grouped_moments(data.withColumn("_g", F.lit(0)), "_g", cols + [label], shift, 1)[0]
         n, mx, _, cxx, _, _ = la.centred(M)
         p = len(cols)

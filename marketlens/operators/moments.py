@@ -114,7 +114,7 @@ def grouped_leverage_sums(df: DataFrame, group_col: str, cols: list[str], shift:
                 zg, yg = z[rows], y[rows]
                 for s in member.get(int(gv), []):
                     a_inv, beta, _ = systems[s]
-                    h = np.einsum("ij,jk,ik->i", zg, a_inv, zg)
+                    h = ((zg @ a_inv) * zg).sum(axis=1)
                     e = (yg - zg @ beta) / (1.0 - h)
                     acc[s] += float(e @ e)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_sys, dtype=np.int64)),

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from marketlens.session import materialize
 
 
 def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
@@ -21,42 +22,12 @@ def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
     return df.drop(*cols)
 
 
-def select_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Keep named columns, raising on unknown ones."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise KeyError(f"unknown columns {missing}")
-    return df.select(*cols)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the planner picks a shuffle join for it.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def year_range_filter(df: DataFrame, year_col: str, lo: int, hi: int) -> DataFrame:
     """Keep rows with ``lo < year < hi``, both bounds exclusive."""
     y = F.col(year_col)
     return df.where((y > lo) & (y < hi))
 
 
-def threshold_filter(df: DataFrame, value_col: str, threshold: float) -> DataFrame:
-    """Keep rows whose value is strictly above ``threshold``; nulls are out."""
-    return df.where(F.col(value_col) > threshold)
-
-
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    """Names of the numeric columns, read from the schema (dates and text are skipped)."""
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
-
-
 def group_mean(df: DataFrame, keys: list[str], value_col: str,
                count_col: str | None = None) -> DataFrame:
     """Mean of ``value_col`` per group, nulls skipped; null keys form no group.
@@ -205,43 +176,30 @@ def exact_median_by_group(df: DataFrame, group_col: str, value_col: str,
                           partitions: int | None = None) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values for even counts).
 
-    No group is gathered into one task.  The rows are range-partitioned on
-    ``(group, value)``, so a large group spreads over many tasks, and sorted
-    within each task; that ordered copy is written once to the shared folder.
-    A small table of per-task counts then gives each row's rank in its group,
-    and only the middle rows are aggregated.  Nulls are skipped.  Returns
-    ``(group_col, median)``.
+    Rows are first counted per (group, value), so a value that very many rows
+    share is one row.  The counts are range-partitioned on (group, value): a
+    large group spreads over many tasks, and that copy is written once to the
+    shared folder.  Sums per task show which tasks hold a group's middle, and
+    only those are ranked.  Nulls are skipped.  Returns ``(group_col, median)``.
     """
-    from marketlens.session import materialize
-
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")
-                     ).where(F.col("_v").isNotNull())
-    ordered = (vals.repartitionByRange(n_parts, F.col("_g").asc_nulls_first(), F.col("_v").asc())
-               .sortWithinPartitions(F.col("_g").asc_nulls_first(), F.col("_v").asc())
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_idx", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    ordered = materialize(ordered, "median-order")
-    counts = ordered.groupBy("_g", "_pid").agg(F.count(F.lit(1)).alias("_n"),
-                                               F.min("_idx").alias("_first"))
-    w_order = Window.partitionBy("_g").orderBy("_pid")
-    w_all = Window.partitionBy("_g")
-    slices = (counts.withColumn("_start", F.sum("_n").over(w_order) - F.col("_n"))
-              .withColumn("_total", F.sum("_n").over(w_all))
-              .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
-              .withColumn("_hi", F.ceil((F.col("_total") - 1) / 2))
-              .where(((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_start") + F.col("_n")))
-                     | ((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_start") + F.col("_n")))))
-    slices = slices.select(F.col("_g").alias("_sg"), F.col("_pid").alias("_spid"), "_start",
-                           "_lo", "_hi", F.col("_first"))
-    ranked = (ordered.join(slices, on=[ordered["_g"].eqNullSafe(slices["_sg"]),
-                                       ordered["_pid"] == slices["_spid"]], how="inner")
-              .select("_g", "_v", (F.col("_start") + F.col("_idx") - F.col("_first")).alias("_r"),
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull()).groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    ordered = materialize(
+        counts.repartitionByRange(n_parts, F.col("_g").asc_nulls_first(), F.col("_v").asc())
+        .withColumn("_pid", F.spark_partition_id()), "median-order")
+    total = F.sum("_n").over(Window.partitionBy("_g"))
+    holds = lambda rank: (F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_start") + F.col("_n"))
+    slices = (ordered.groupBy("_g", "_pid").agg(F.sum("_n").alias("_n"))
+              .withColumn("_start", F.sum("_n").over(Window.partitionBy("_g").orderBy("_pid")) - F.col("_n"))
+              .withColumn("_lo", F.floor((total - 1) / 2)).withColumn("_hi", F.ceil((total - 1) / 2))
+              .where(holds("_lo") | holds("_hi"))
+              .select(F.col("_g").alias("_sg"), F.col("_pid").alias("_spid"), F.col("_start").alias("_before"),
                       "_lo", "_hi"))
-    middle = ranked.where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi")))
-    return (middle.groupBy("_g")
-            .agg(((F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v")))
-                   + F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v")))) / 2).alias("median"))
+    upwards = Window.partitionBy("_g", "_pid").orderBy("_v")
+    ranked = (ordered.join(slices, ordered["_g"].eqNullSafe(slices["_sg"]) & (ordered["_pid"] == slices["_spid"]))
+              .withColumn("_start", F.col("_before") + F.sum("_n").over(upwards) - F.col("_n")))
+    return (ranked.groupBy("_g")
+            .agg(((F.max(F.when(holds("_lo"), F.col("_v"))) + F.max(F.when(holds("_hi"), F.col("_v")))) / 2)
+                 .alias("median"))
             .withColumnRenamed("_g", group_col))

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import calendar_year, strict_date
-from marketlens.operators.relational import (argmax_row, bounded_broadcast, distinct_values,
-                                             top_k_per_group)
-from marketlens.plans.features import (MAX_BROADCAST_CLUBS, MEASURES, distinct_appearances,
-                                       yearly_appearance_totals, yearly_labels)
+from marketlens.operators.relational import argmax_row, distinct_values, top_k_per_group
+from marketlens.plans.features import MEASURES, distinct_appearances, yearly_labels
+from marketlens.session import materialize
 from marketlens.sources.tables import SCHEMAS, read_table
 
 # The value-over-time window: years strictly between these bounds.
@@ -124,21 +123,21 @@ def valuation_sample(spark: SparkSession, root: str, fraction: float = SAMPLE_FR
 
 
 def clean_valuations(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valuation rows with the date parsed from its text; bad text fails naming it."""
+    """Write the distinct valuation rows with the date parsed from its text; bad text fails naming it."""
     v = _valuations(spark, root).dropDuplicates()
     parsed = strict_date(F.col("datetime"), "yyyy-MM-dd", "player_valuations.datetime")
-    return v.select("player_id", parsed.alias("valuation_date"), "market_value_in_eur",
-                    "current_club_id").select(
+    return materialize(v.select("player_id", parsed.alias("valuation_date"), "market_value_in_eur",
+                                "current_club_id").select(
         "player_id", "valuation_date", calendar_year("valuation_date").alias("year"),
-        "market_value_in_eur", "current_club_id")
+        "market_value_in_eur", "current_club_id"), "clean-valuations")
 
 
 def clean_appearances(spark: SparkSession, root: str) -> DataFrame:
-    """One row per appearance id with the calendar year of the game."""
+    """Write one row per appearance id with the calendar year of the game."""
     cols = ["appearance_id", "game_id", "player_id", "player_club_id", "date", *MEASURES]
     a = distinct_appearances(read_table(spark, root, "appearances", cols), cols)
-    return a.select("appearance_id", "game_id", "player_id", "player_club_id", "date",
-                    calendar_year("date").alias("year"), *MEASURES)
+    return materialize(a.select("appearance_id", "game_id", "player_id", "player_club_id", "date",
+                                calendar_year("date").alias("year"), *MEASURES), "clean-appearances")
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +178,6 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
         refs = read_table(spark, root, table, [col]).groupBy(F.col(col).alias("_ref")).agg(
             F.count(F.lit(1)).alias("_n"))
         keys = read_table(spark, root, target, [key]).select(F.col(key).alias("_key")).distinct()
-        if target == "clubs":
-            keys = bounded_broadcast(keys, MAX_BROADCAST_CLUBS)
         joined = refs.join(keys, refs["_ref"] == keys["_key"], "left")
         orphan = F.col("_ref").isNotNull() & F.col("_key").isNull()
         parts.append(joined.agg(
@@ -207,30 +204,30 @@ def club_year_totals(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("appearances"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ["yellow_cards", "red_cards", "goals", "minutes_played"]])
-    names = bounded_broadcast(read_table(spark, root, "clubs", ["club_id", "name"]),
-                              MAX_BROADCAST_CLUBS)
+    names = read_table(spark, root, "clubs", ["club_id", "name"])
     return totals.join(names, "club_id", "left").select(
         "club_id", "year", F.col("name").alias("club_name"), "games", "players", "appearances",
         "yellow_cards", "red_cards", "goals", "minutes_played")
 
 
 def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Whole-career appearance totals beside peak and latest yearly mean valuation."""
+    """Whole-career appearance totals beside peak and latest yearly mean valuation; each feed is read once."""
     a = read_table(spark, root, "appearances", ["appearance_id", "player_id", "date", *MEASURES])
-    games = (yearly_appearance_totals(a).groupBy("player_id")
-             .agg(F.sum("games").cast("long").alias("games"),
-                  *[F.sum(c).cast("long").alias(c) for c in ["goals", "assists", "minutes_played"]]))
-    labels = yearly_labels(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
-    peaks = labels.groupBy("player_id").agg(
-        F.max("market_value_in_eur").alias("peak_value"), F.max("year").alias("latest_year"),
-        F.max_by("market_value_in_eur", "year").alias("latest_value"))
-    ids = (a.select("player_id").where(F.col("player_id").isNotNull())
-           .unionByName(_valuations(spark, root, ["player_id"]).where(F.col("player_id").isNotNull()))
-           .distinct())
-    out = ids.join(games, "player_id", "left").join(peaks, "player_id", "left")
-    return out.select("player_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                     for c in ["games", "goals", "assists", "minutes_played"]],
-                      "peak_value", F.col("latest_year").cast("int"), "latest_value")
+    dated = lambda c: F.when(F.col("date").isNotNull(), c)
+    games = (distinct_appearances(a.where(F.col("player_id").isNotNull()), a.columns).groupBy("player_id")
+             .agg(F.count("date").alias("games"),
+                  *[F.sum(dated(F.col(c))).alias(c) for c in ["goals", "assists", "minutes_played"]]))
+    years = (_valuations(spark, root).dropDuplicates().where(F.col("player_id").isNotNull())
+             .groupBy("player_id", calendar_year("date").alias("year"))
+             .agg(F.avg("market_value_in_eur").alias("value")))
+    valued = lambda c: F.when(F.col("year").isNotNull() & F.col("value").isNotNull(), F.col(c))
+    peaks = years.groupBy("player_id").agg(
+        F.max(valued("value")).alias("peak_value"), F.max(valued("year")).alias("latest_year"),
+        F.max_by("value", valued("year")).alias("latest_value"))
+    return games.join(peaks, "player_id", "full_outer").select(
+        "player_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                       for c in ["games", "goals", "assists", "minutes_played"]],
+        "peak_value", F.col("latest_year").cast("int"), "latest_value")
 
 
 def top_players_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -365,8 +362,6 @@ def player_value_trajectory(spark: SparkSession, root: str) -> DataFrame:
     The window runs per player over that player's yearly means (at most one row
     per calendar year), so even the most valued player's partition stays small.
     """
-    from pyspark.sql import Window
-
     labels = yearly_labels(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
     w = Window.partitionBy("player_id").orderBy("year")
     prev_value = F.lag("market_value_in_eur").over(w)
@@ -397,8 +392,7 @@ def club_value_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per club named in the valuation and calendar year: valued players and their values.
 
     Identical repeated valuation rows count once.  The aggregate is partial
-    before its shuffle; the club names come from the fixed-size register,
-    broadcast after a size check.
+    before its shuffle; the club names come from the register.
     """
     v = _valuations(spark, root).dropDuplicates().where(
         F.col("current_club_id").isNotNull() & F.col("date").isNotNull())
@@ -408,8 +402,7 @@ def club_value_by_year(spark: SparkSession, root: str) -> DataFrame:
         F.count("market_value_in_eur").alias("valuations"),
         F.avg("market_value_in_eur").alias("mean_value"),
         F.max("market_value_in_eur").cast("double").alias("max_value"))
-    names = bounded_broadcast(read_table(spark, root, "clubs", ["club_id", "name"]),
-                              MAX_BROADCAST_CLUBS)
+    names = read_table(spark, root, "clubs", ["club_id", "name"])
     return totals.join(names, "club_id", "left").select(
         "club_id", "year", F.col("name").alias("club_name"), "players", "valuations",
         "mean_value", "max_value")
@@ -426,28 +419,28 @@ GROUP BY v.current_club_id, year(v.date), c.name
 """
 
 
+def minutes_by_club(spark: SparkSession, root: str) -> DataFrame:
+    """Games and minutes per (club played for, year, player); appearances sharing an id count once."""
+    cols = ["appearance_id", "player_id", "player_club_id", "date", "minutes_played"]
+    a = distinct_appearances(read_table(spark, root, "appearances", cols), cols)
+    return (a.where(F.col("player_club_id").isNotNull() & F.col("player_id").isNotNull()
+                    & F.col("date").isNotNull())
+            .groupBy(F.col("player_club_id").alias("club_id"), calendar_year("date").alias("year"), "player_id")
+            .agg(F.count(F.lit(1)).alias("games"),
+                 F.coalesce(F.sum(F.col("minutes_played").cast("long")), F.lit(0)).alias("minutes")))
+
+
 def player_minutes_share(spark: SparkSession, root: str) -> DataFrame:
     """Each player's minutes for a club in a year and their share of that club's minutes.
 
-    Appearances sharing an id count once.  Minutes are summed per
-    (club played for, year, player) first, so the per-club window only sees one
-    row per squad member, never the raw appearances.
+    The clubs' totals are partial sums joined back, so no squad is gathered in one task.
     """
-    from pyspark.sql import Window
-
-    cols = ["appearance_id", "player_id", "player_club_id", "date", "minutes_played"]
-    a = distinct_appearances(read_table(spark, root, "appearances", cols), cols)
-    per_player = (a.where(F.col("player_club_id").isNotNull() & F.col("player_id").isNotNull()
-                          & F.col("date").isNotNull())
-                  .groupBy(F.col("player_club_id").alias("club_id"),
-                           calendar_year("date").alias("year"), "player_id")
-                  .agg(F.count(F.lit(1)).alias("games"),
-                       F.coalesce(F.sum(F.col("minutes_played").cast("long")), F.lit(0)).alias("minutes")))
-    club = Window.partitionBy("club_id", "year")
-    total = F.sum("minutes").over(club)
-    return per_player.select("club_id", "year", "player_id", "games", "minutes",
-                             total.alias("club_minutes"),
-                             F.when(total > 0, F.col("minutes") / total).alias("share"))
+    per_player = materialize(minutes_by_club(spark, root), "club-minutes")
+    totals = materialize(per_player.groupBy("club_id", "year").agg(F.sum("minutes").alias("club_minutes")),
+                         "club-minutes-total")
+    return per_player.join(totals, ["club_id", "year"]).select(
+        "club_id", "year", "player_id", "games", "minutes", "club_minutes",
+        F.when(F.col("club_minutes") > 0, F.col("minutes") / F.col("club_minutes")).alias("share"))
 
 
 PLAYER_MINUTES_SHARE_SQL = """
@@ -472,8 +465,6 @@ def value_vs_minutes_share(spark: SparkSession, root: str) -> DataFrame:
     the lower club id).  Only player-years with a non-null yearly mean value
     and at least one game take part.
     """
-    from pyspark.sql import Window
-
     shares = player_minutes_share(spark, root)
     main = Window.partitionBy("player_id", "year").orderBy(F.col("minutes").desc(), F.col("club_id"))
     top = (shares.withColumn("_rn", F.row_number().over(main)).where(F.col("_rn") == 1)
@@ -496,3 +487,48 @@ SELECT l.player_id, l.year, l.market_value_in_eur, t.club_id AS main_club_id, t.
   t.share AS minutes_share
 FROM l JOIN t ON t.player_id = l.player_id AND t.year = l.year AND t.rn = 1
 """
+
+
+def value_change_by_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean value before and after a player's main club changes.
+
+    The main club of a player-year is the one with the most minutes (ties to the
+    lower club id).  Each year with games is held against the player's previous
+    one, however long ago; both windows run over one player's clubs and years.
+    """
+    main = minutes_by_club(spark, root).groupBy("player_id", "year").agg(
+        F.max_by("club_id", F.struct("minutes", -F.col("club_id"))).alias("club_id"))
+    career = Window.partitionBy("player_id").orderBy("year")
+    moves = main.select(
+        "player_id", F.col("year").alias("to_year"), F.lag("year").over(career).alias("from_year"),
+        F.lag("club_id").over(career).alias("from_club_id"), F.col("club_id").alias("to_club_id")
+    ).where(F.col("from_club_id") != F.col("to_club_id"))
+    values = materialize(yearly_labels(_valuations(spark, root)).drop("valuations"), "yearly-values")
+    for year, value in (("from_year", "value_before"), ("to_year", "value_after")):
+        moves = moves.join(values.toDF("player_id", year, value), ["player_id", year], "left")
+    change = F.col("value_after") - F.col("value_before")
+    return moves.select(
+        "player_id", "to_year", "from_year", "from_club_id", "to_club_id", "value_before", "value_after",
+        change.alias("value_change"),
+        F.when(F.col("value_before") != 0, change / F.col("value_before")).alias("relative_change"))
+
+
+VALUE_CHANGE_BY_TRANSFER_SQL = """
+WITH m AS (
+  SELECT player_id, CAST(year(date) AS INT) AS year, player_club_id AS club_id,
+    coalesce(sum(minutes_played), 0) AS minutes
+  FROM (SELECT DISTINCT ON (appearance_id) * FROM appearances) a
+  WHERE player_club_id IS NOT NULL AND player_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3),
+y AS (SELECT player_id, year, club_id FROM m
+  QUALIFY row_number() OVER (PARTITION BY player_id, year ORDER BY minutes DESC, club_id) = 1),
+t AS (SELECT player_id, year AS to_year, lag(year) OVER w AS from_year, lag(club_id) OVER w AS from_club_id,
+    club_id AS to_club_id FROM y WINDOW w AS (PARTITION BY player_id ORDER BY year)),
+v AS (SELECT player_id, CAST(year(date) AS INT) AS year, avg(market_value_in_eur) AS value
+  FROM (SELECT DISTINCT * FROM player_valuations) p WHERE player_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT t.player_id, to_year, from_year, from_club_id, to_club_id, b.value AS value_before, a.value AS value_after,
+  a.value - b.value AS value_change,
+  CASE WHEN b.value <> 0 THEN (a.value - b.value) / b.value END AS relative_change
+FROM t LEFT JOIN v b ON b.player_id = t.player_id AND b.year = from_year
+LEFT JOIN v a ON a.player_id = t.player_id AND a.year = to_year
+WHERE from_club_id <> to_club_id
+"""

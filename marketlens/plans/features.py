@@ -8,11 +8,11 @@ Plan shape (one shuffle per aggregate, no skewed exchange):
   and player), then summed per (player_id, year) with partial aggregation, so
   the player holding a tenth of all games contributes one row per map task;
 * the two yearly aggregates are joined on their common key, then joined to the
-  player register, which first picks up its current club by a broadcast of the
-  fixed-size club register (size checked before broadcasting).
+  player register, which first picks up its current club; the planner
+  broadcasts the club register where it is small.
 
-The pre-encoding rows are written once to the shared folder; the vocabulary
-and the encoded table both read that copy, so the sources are scanned once.
+The indicator columns follow the declared levels of the three category
+columns, so the table has the same columns whatever the data holds.
 """
 
 from __future__ import annotations
@@ -24,18 +24,17 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import age_at_year, calendar_year
 from marketlens.operators.encoding import CategoryVocabulary, fit_vocabulary
-from marketlens.operators.relational import (bounded_broadcast, correlation_with,
-                                             exact_median_by_group, group_mean, group_sum,
-                                             pairwise_correlation)
-from marketlens.session import materialize
+from marketlens.operators.relational import (correlation_with, exact_median_by_group, group_mean,
+                                             group_sum, pairwise_correlation)
+from marketlens.session import materialize, work_dir
 from marketlens.sources.tables import (CATEGORY_COLUMNS, FEET, LEAGUE_CODES, NUMERIC_FEATURES,
                                        POSITIONS, read_table)
 
 MEASURES = ["yellow_cards", "red_cards", "goals", "assists", "minutes_played"]
 KEY = ["player_id", "year"]
 LABEL = "market_value_in_eur"
-# Upper bound on the club register before it is broadcast.
-MAX_BROADCAST_CLUBS = 100_000
+# The levels that have an indicator column; any other value sets none.
+MODEL_VOCABULARY = CategoryVocabulary(dict(zip(CATEGORY_COLUMNS, (POSITIONS, FEET, LEAGUE_CODES))))
 
 PLAYER_COLUMNS = ["player_id", "current_club_id", "date_of_birth", "height_in_cm", "position",
                   "foot", "contract_expiration_date", "last_season",
@@ -78,9 +77,7 @@ def yearly_appearance_totals(appearances: DataFrame) -> DataFrame:
 
 def players_with_club(players: DataFrame, clubs: DataFrame) -> DataFrame:
     """Players whose ``current_club_id`` equals a club id, with that club's size columns."""
-    club_size = bounded_broadcast(
-        clubs.select(F.col("club_id"), "stadium_seats", "national_team_players"),
-        MAX_BROADCAST_CLUBS)
+    club_size = clubs.select("club_id", "stadium_seats", "national_team_players")
     return (players.select(*PLAYER_COLUMNS)
             .join(club_size, F.col("current_club_id") == F.col("club_id"), "inner")
             .drop("club_id"))
@@ -154,18 +151,18 @@ class FeatureTable:
         self.vocabulary.save(self.table.sparkSession, f"{path}/vocabulary")
 
 
-def encode_rows(rows: DataFrame, vocabulary: CategoryVocabulary) -> DataFrame:
-    """The encoded feature table: keys, label, nine numeric features, then indicators."""
-    base = rows.select(*KEY, LABEL, *NUMERIC_FEATURES, *CATEGORY_COLUMNS)
+def encode_rows(rows: DataFrame, vocabulary: CategoryVocabulary = MODEL_VOCABULARY,
+                carry: tuple[str, ...] = ()) -> DataFrame:
+    """The encoded feature table: keys, label, nine numeric features, ``carry``, then indicators."""
+    base = rows.select(*KEY, LABEL, *NUMERIC_FEATURES, *carry, *CATEGORY_COLUMNS)
     return vocabulary.transform(base)
 
 
 def build_feature_table(spark: SparkSession, root: str,
-                        vocabulary: CategoryVocabulary | None = None) -> FeatureTable:
-    """Build the feature table once: rows written to the shared folder, vocabulary learned from them."""
+                        vocabulary: CategoryVocabulary = MODEL_VOCABULARY) -> FeatureTable:
+    """Build the feature table, with its pre-encoding rows written once to the shared folder."""
     rows = materialize(feature_rows(spark, root), "feature-rows")
-    vocab = vocabulary or fit_vocabulary(rows, CATEGORY_COLUMNS)
-    return FeatureTable(rows, vocab, encode_rows(rows, vocab))
+    return FeatureTable(rows, vocabulary, encode_rows(rows, vocabulary))
 
 
 def read_feature_table(spark: SparkSession, path: str) -> FeatureTable:
@@ -209,27 +206,30 @@ def player_attributes(spark: SparkSession, root: str) -> DataFrame:
 def player_club_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Each player with a known current club, beside that club's stadium and squad figures."""
     p = read_table(spark, root, "players", ["player_id", "current_club_id"])
-    c = bounded_broadcast(read_table(spark, root, "clubs", ["club_id", "name", "stadium_seats",
-                                                            "national_team_players"]),
-                          MAX_BROADCAST_CLUBS)
+    c = read_table(spark, root, "clubs", ["club_id", "name", "stadium_seats", "national_team_players"])
     return p.join(c, p["current_club_id"] == c["club_id"], "inner").select(
         "player_id", "club_id", F.col("name").alias("club_name"), "stadium_seats",
         "national_team_players")
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The encoded player-year table every model trains on."""
-    return build_feature_table(spark, root).table
+    """Write the encoded player-year table every model trains on, with its levels; return the stored rows."""
+    path = work_dir(spark, "feature-table")
+    rows = feature_rows(spark, root)
+    FeatureTable(rows, MODEL_VOCABULARY, encode_rows(rows)).write(path)
+    return read_feature_table(spark, path).table
 
 
 def feature_preview(spark: SparkSession, root: str) -> DataFrame:
     """The three feature rows with the smallest (player_id, year)."""
-    return feature_table(spark, root).orderBy(*KEY).limit(3)
+    return encode_rows(feature_rows(spark, root)).orderBy(*KEY).limit(3)
 
 
 def feature_table_sorted(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table in ascending (player_id, year) order (range-partitioned sort)."""
-    return feature_table(spark, root).orderBy(*KEY)
+    """Write the feature table in ascending (player_id, year) order across files; return it in that order."""
+    path = work_dir(spark, "feature-table-sorted")
+    write_sorted_feature_table(encode_rows(feature_rows(spark, root)), path)
+    return spark.read.parquet(path).orderBy(*KEY)
 
 
 def write_sorted_feature_table(df: DataFrame, path: str) -> None:
@@ -246,8 +246,13 @@ def feature_table_shape(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """The category levels the encoder learns and the indicator column each gets."""
-    return build_feature_table(spark, root).vocabulary.to_frame(spark)
+    """The category levels found among the modelled player-years and the indicator column each would get.
+
+    They are stored like the vocabulary of a fitted model, and the stored rows are returned.
+    """
+    path = work_dir(spark, "category-vocabulary")
+    fit_vocabulary(feature_rows(spark, root), CATEGORY_COLUMNS).save(spark, path)
+    return spark.read.parquet(path)
 
 
 def _stack_categories(rows: DataFrame) -> DataFrame:
@@ -308,7 +313,7 @@ def feature_table_drop_report(spark: SparkSession, root: str) -> DataFrame:
     vals = yearly_labels(s["player_valuations"]).where(F.col(LABEL).isNotNull()).select(
         *KEY, F.lit(True).alias("_v"))
     apps = yearly_appearance_totals(s["appearances"]).select(*KEY, F.lit(True).alias("_a"))
-    clubs = bounded_broadcast(s["clubs"].select("club_id").distinct(), MAX_BROADCAST_CLUBS)
+    clubs = s["clubs"].select("club_id").distinct()
     reg = (s["players"].select("player_id", "current_club_id", "date_of_birth")
            .join(clubs, F.col("current_club_id") == F.col("club_id"), "left")
            .select("player_id", F.lit(True).alias("_p"), F.col("club_id").isNotNull().alias("_c"),
@@ -376,7 +381,7 @@ def correlation_grid(spark: SparkSession, root: str) -> DataFrame:
 def label_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each feature (plus year and height) with the yearly mean value, ranked."""
     ft = build_feature_table(spark, root)
-    table = ft.table.join(ft.rows.select(*KEY, "height_in_cm"), KEY, "inner")
+    table = encode_rows(ft.rows, carry=("height_in_cm",))
     feats = ft.features + ["year", "height_in_cm"]
     corr = correlation_with(table, LABEL, feats)
     # One row per feature: this window orders a feature-sized table, not the data.

@@ -30,6 +30,8 @@ from marketlens.operators.encoding import CategoryVocabulary
 from marketlens.operators.moments import grouped_leverage_sums, grouped_moments, require_not_null
 from marketlens.plans.features import KEY, LABEL
 from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, split_feature_table
+from marketlens.session import files_state
+from marketlens.sources.tables import table_path
 
 # Candidate ridge penalties, chosen among by exact leave-one-out error.
 RIDGE_ALPHAS = (0.1, 1.0, 10.0)
@@ -135,21 +137,21 @@ def moment_stats(M: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return mean, np.sqrt(var)
 
 
-_MODEL_DATA: dict[tuple[str, str], ModelData] = {}
-# Rows whose means serve as the moment shift; any rows near the centre do.
-SHIFT_SAMPLE_ROWS = 10_000
+_MODEL_DATA: dict[tuple, ModelData] = {}
+MODEL_SOURCES = ("players", "clubs", "player_valuations", "appearances")
 
 
 def model_data(spark: SparkSession, root: str) -> ModelData:
-    """Model inputs for a source folder, built once per Spark application and reused."""
-    key = (spark.sparkContext.applicationId, root)
+    """Model inputs for a source folder, built once per Spark application for each state of its files."""
+    key = (spark.sparkContext.applicationId, root,
+           *[files_state(spark, table_path(root, table)) for table in MODEL_SOURCES])
     if key not in _MODEL_DATA:
         _MODEL_DATA[key] = build_model_data(spark, root)
     return _MODEL_DATA[key]
 
 
 def clear_model_cache() -> None:
-    """Forget the model inputs built so far (after the source tables changed)."""
+    """Forget the model inputs built so far."""
     _MODEL_DATA.clear()
 
 
@@ -161,9 +163,8 @@ def build_model_data(spark: SparkSession, root: str) -> ModelData:
     group = F.when(F.col("split") == "test", F.lit(TEST_GROUP)).otherwise(
         F.col("fold") * N_INNER_FOLDS + F.col("inner_fold"))
     table = require_not_null(t.withColumn("_group", group.cast("int")), cols)
-    sample = table.select(*cols).limit(SHIFT_SAMPLE_ROWS).agg(
-        *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    shift = np.array([0.0 if sample[c] is None else float(sample[c]) for c in cols])
+    means = table.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = np.array([0.0 if means[c] is None else float(means[c]) for c in cols])
     # Integer features: rounding the shift keeps every shifted value exact.
     shift[:-1] = np.round(shift[:-1])
     moments = grouped_moments(table, "_group", cols, shift, N_GROUPS)
@@ -231,16 +232,20 @@ def predictions(md: ModelData, fit: la.Fit, extra: tuple = ()) -> DataFrame:
 
     ``extra`` columns (expressions over the model rows) are carried along.
     """
-    inv = md.inv_std
-    pred = F.lit(float(fit.b0 + md.label_shift))
-    for c, w, m, s in zip(md.features, fit.w, md.mean, inv):
-        if w != 0 and s != 0:
-            pred = pred + F.lit(float(w * s)) * (F.col(c).cast("double") - F.lit(float(m)))
     return md.table.where(F.col("split") == "test").select(
-        *KEY, *extra, F.col(LABEL).alias("label"), pred.alias("prediction")).withColumn(
+        *KEY, *extra, F.col(LABEL).alias("label"), predicted(md, fit).alias("prediction")).withColumn(
         "residual", F.col("label") - F.col("prediction"))
 
 
+def predicted(md: ModelData, fit: la.Fit) -> F.Column:
+    """The prediction of a scaled-feature model as an expression over the model rows."""
+    value = F.lit(float(fit.b0 + md.label_shift))
+    for c, w, m, s in zip(md.features, fit.w, md.mean, md.inv_std):
+        if w != 0 and s != 0:
+            value = value + F.lit(float(w * s)) * (F.col(c).cast("double") - F.lit(float(m)))
+    return value
+
+
 def ols_test_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares predictions for every test row beside the true label."""
     md = model_data(spark, root)
@@ -540,37 +545,35 @@ def pcr_fit_metrics(spark: SparkSession, root: str, k: int = PCR_COMPONENTS) ->
 
 # ---------------------------------------------------------------- comparison
 
-def _summary(md: ModelData) -> list[dict]:
-    """Per model: training R^2, CV RMSE, test RMSE under both scalings, penalty."""
-    if "summary" in md.cache:
-        return md.cache["summary"]
-    Mtr, Mte, Mself = md.scaled(md.train), md.scaled(md.test), md.self_scaled_test()
-    ols = ols_train_fit(md)
-    r_alpha, ridge = ridge_train_fit(md)
-    lasso = _lasso_searches(md)[-1]
-    R, pcr = pcr_fit(md)
-    out = [
-        {"model": OLS_NAME, "train_r2": la.r2(Mtr, ols),
-         "cv_rmse": float(np.mean([s[2] for s in ols_fold_scores(md)])),
-         "test_rmse": la.rmse(Mte, ols), "self": la.rmse(Mself, ols), "penalty": None},
-        {"model": LASSO_NAME, "train_r2": la.r2(Mtr, lasso["fit"]),
-         "cv_rmse": float(np.mean([s[3] for s in lasso_fold_scores(md)])),
-         "test_rmse": la.rmse(Mte, lasso["fit"]), "self": la.rmse(Mself, lasso["fit"]),
-         "penalty": lasso["alpha"]},
-        {"model": RIDGE_NAME, "train_r2": la.r2(Mtr, ridge),
-         "cv_rmse": float(np.mean([s[3] for s in ridge_fold_scores(md)])),
-         "test_rmse": la.rmse(Mte, ridge), "self": la.rmse(Mself, ridge), "penalty": r_alpha},
-        {"model": pcr_name(), "train_r2": la.r2(la.affine(Mtr, R), pcr),
-         "cv_rmse": pcr_sweep_scores(md)[min(PCR_COMPONENTS, md.p)],
-         "test_rmse": la.rmse(la.affine(Mte, R), pcr), "self": la.rmse(la.affine(Mself, R), pcr),
-         "penalty": None},
-    ]
-    md.cache["summary"] = out
+def _scores(md: ModelData, model: str) -> dict:
+    """One model's training R^2, CV RMSE, test RMSE under both scalings, and penalty."""
+    if ("scores", model) in md.cache:
+        return md.cache["scores", model]
+    R, penalty = np.eye(md.p + 2), None
+    if model == OLS_NAME:
+        fit, folds = ols_train_fit(md), [s[2] for s in ols_fold_scores(md)]
+    elif model == LASSO_NAME:
+        search = _lasso_searches(md)[-1]
+        fit, penalty, folds = search["fit"], search["alpha"], [s[3] for s in lasso_fold_scores(md)]
+    elif model == RIDGE_NAME:
+        penalty, fit = ridge_train_fit(md)
+        folds = [s[3] for s in ridge_fold_scores(md)]
+    else:
+        R, fit = pcr_fit(md)
+        folds = [pcr_sweep_scores(md)[min(PCR_COMPONENTS, md.p)]]
+    train, test, own = (la.affine(M, R) for M in (md.scaled(md.train), md.scaled(md.test), md.self_scaled_test()))
+    md.cache["scores", model] = out = {
+        "model": model, "train_r2": la.r2(train, fit), "cv_rmse": float(np.mean(folds)),
+        "test_rmse": la.rmse(test, fit), "self": la.rmse(own, fit), "penalty": penalty}
     return out
 
 
+def _summary(md: ModelData) -> list[dict]:
+    return [_scores(md, model) for model in (OLS_NAME, LASSO_NAME, RIDGE_NAME, pcr_name())]
+
+
 def _without_lasso(md: ModelData) -> list[dict]:
-    return [s for s in _summary(md) if s["model"] != LASSO_NAME]
+    return [_scores(md, model) for model in (OLS_NAME, RIDGE_NAME, pcr_name())]
 
 
 def cv_mean_rmse(spark: SparkSession, root: str) -> DataFrame:
@@ -634,7 +637,7 @@ def lasso_test_predictions(spark: SparkSession, root: str) -> DataFrame:
 def model_residuals_by_league(spark: SparkSession, root: str) -> DataFrame:
     """Held-out residuals of the four models per current league: rows, mean residual and RMSE.
 
-    The test rows are scored by one projection per model and grouped by the
+    One scan of the test rows scores all four models; rows are grouped by the
     league indicator that is set (null when none is).
     """
     md = model_data(spark, root)
@@ -648,11 +651,10 @@ def model_residuals_by_league(spark: SparkSession, root: str) -> DataFrame:
     league = F.lit(None).cast("string")
     for f in reversed(leagues):
         league = F.when(F.col(f) == 1, F.lit(f.split("_id_", 1)[1])).otherwise(league)
-    scored = None
-    for name, fit in fits:
-        part = predictions(md, fit, extra=(league.alias("league"),)).select(
-            F.lit(name).alias("model"), "league", "residual")
-        scored = part if scored is None else scored.unionByName(part)
+    scored = md.table.where(F.col("split") == "test").select(
+        league.alias("league"), F.explode(F.array(*[
+            F.struct(F.lit(name).alias("model"), (F.col(LABEL) - predicted(md, fit)).alias("residual"))
+            for name, fit in fits])).alias("e")).select("league", "e.*")
     return scored.groupBy("model", "league").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"),
         F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"))

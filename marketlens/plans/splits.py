@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import hash_fraction_key
 from marketlens.plans.features import KEY, LABEL, FeatureTable, build_feature_table
+from marketlens.session import materialize
 
 # Seed mixed into every split hash, the number of training folds, and the
 # number of inner folds a tuned penalty is searched over.
@@ -39,21 +40,17 @@ def assign_holdout(df: DataFrame, seed: int = SEED, n_folds: int = N_FOLDS,
 
 
 def split_feature_table(spark: SparkSession, root: str) -> tuple[FeatureTable, DataFrame]:
+    """The feature table, and its rows stored with their split and folds."""
     ft = build_feature_table(spark, root)
-    return ft, assign_holdout(ft.table)
+    return ft, materialize(assign_holdout(ft.table), "feature-split")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each feature row's split and training fold."""
+    """Each feature row's split and training fold, from the stored rows."""
     _, t = split_feature_table(spark, root)
     return t.select(*KEY, "split", "fold")
 
 
-def write_holdout(df: DataFrame, path: str) -> None:
-    """Store split and fold beside the feature rows for the model jobs."""
-    assign_holdout(df).write.mode("errorifexists").parquet(path)
-
-
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the test set and of each training fold, with their share of all rows."""
     _, t = split_feature_table(spark, root)

@@ -107,3 +107,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def files_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of the file at ``path``, or of those directly in the folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(hpath)))

@@ -57,7 +57,9 @@ class KeyedTable:
                 .drop("_rn", BATCH_COL, ATTEMPT_COL))
 
     def compact(self, upto_batch: int) -> None:
-        """Write the merged rows of all batches up to ``upto_batch`` as a snapshot."""
+        """Write the merged rows of all batches up to ``upto_batch`` as a snapshot, unless there is one."""
+        if self._latest_snapshot() == upto_batch:
+            return
         merged = self.read()
         versions = self.spark.read.parquet(f"{self.path}/versions")
         if versions.where(F.col(BATCH_COL) > upto_batch).limit(1).count():

@@ -14,26 +14,30 @@ Per batch:
    (reads prune to the touched years) and upsert them into the keyed table;
 4. record the batch as committed.
 
-The stored rows keep the category columns as text; encoding happens on read
-with the vocabulary of the current rows, so a level first seen late gets its
-indicator column everywhere, exactly as a full rebuild would.
+Equal valuation rows share a date and so do rows of one appearance, so a batch
+is only held against the history of its own years.  Every few batches the keyed
+table is compacted into a snapshot.  The stored rows keep the category columns
+as text and are encoded on read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import calendar_year
-from marketlens.operators.encoding import fit_vocabulary
 from marketlens.plans.features import (KEY, MEASURES, clean_feature_rows, encode_rows,
                                        player_year_panel_frame)
 from marketlens.session import path_exists
-from marketlens.sources.tables import CATEGORY_COLUMNS, SCHEMAS
+from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming.keyed_table import KeyedTable
 
 VALUATION_COLUMNS = [f.name for f in SCHEMAS["player_valuations"].fields]
 APPEARANCE_COLUMNS = ["appearance_id", "player_id", "date", *MEASURES]
+HISTORY = {"valuations": ("player_valuations", VALUATION_COLUMNS), "appearances": ("appearances", APPEARANCE_COLUMNS)}
+# The keyed table is compacted after this many batches.
+COMPACT_EVERY = 5
 
 
 class FeatureStore:
@@ -53,56 +57,46 @@ class FeatureStore:
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._commit_marker(batch_id))
 
-    def _read_history(self, name: str, schema_cols: list[str], before: int | None = None,
-                      upto: int | None = None) -> DataFrame | None:
-        path = self._history(name)
-        if not path_exists(self.spark, path):
-            return None
-        df = self.spark.read.parquet(path)
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        if upto is not None:
-            df = df.where(F.col("batch") <= upto)
-        return df.select(*schema_cols, "year")
+    def _read_history(self, name: str) -> DataFrame:
+        """The stored feed rows with batch and year; empty before the first rows arrive."""
+        table, columns = HISTORY[name]
+        schema = T.StructType([SCHEMAS[table][c] for c in columns]
+                              + [T.StructField(c, T.IntegerType()) for c in ("batch", "year")])
+        if not path_exists(self.spark, self._history(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._history(name))
+
+    def _append_new(self, name: str, rows: DataFrame, key: list[str], batch_id: int) -> None:
+        """Store the rows of a batch that no earlier batch brought."""
+        rows = rows.select(*HISTORY[name][1]).dropDuplicates(key).withColumn("year", calendar_year("date"))
+        years = [r["year"] for r in rows.select("year").distinct().collect()]
+        seen = self._read_history(name).where((F.col("batch") < batch_id) & F.col("year").isin(years)).select(*key)
+        new = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in key], "left_anti")
+        (new.withColumn("batch", F.lit(int(batch_id))).write.mode("append")
+         .partitionBy("batch", "year").parquet(self._history(name)))
 
     def apply_batch(self, batch_id: int, players: DataFrame, clubs: DataFrame,
                     valuations: DataFrame, appearances: DataFrame) -> None:
-        """Fold one batch of new feed rows into the stored table (idempotent per batch)."""
-        vals = valuations.select(*VALUATION_COLUMNS).dropDuplicates().withColumn(
-            "year", calendar_year("date"))
-        apps = appearances.select(*APPEARANCE_COLUMNS).dropDuplicates(["appearance_id"]).withColumn(
-            "year", calendar_year("date"))
-        seen_v = self._read_history("valuations", VALUATION_COLUMNS, before=batch_id)
-        if seen_v is not None:
-            cond = [vals[c].eqNullSafe(seen_v[c]) for c in VALUATION_COLUMNS]
-            vals = vals.join(seen_v, cond, "left_anti")
-        seen_a = self._read_history("appearances", APPEARANCE_COLUMNS, before=batch_id)
-        if seen_a is not None:
-            apps = apps.join(seen_a.select("appearance_id"), "appearance_id", "left_anti")
-        for name, df in (("valuations", vals), ("appearances", apps)):
-            (df.withColumn("batch", F.lit(int(batch_id))).write.mode("append")
-             .partitionBy("batch", "year").parquet(self._history(name)))
-        touched = (self.spark.read.parquet(self._history("valuations")).where(F.col("batch") == batch_id)
-                   .select("player_id", "year")
-                   .unionByName(self.spark.read.parquet(self._history("appearances"))
-                                .where(F.col("batch") == batch_id).select("player_id", "year"))
-                   .distinct())
+        """Fold one batch of new feed rows into the stored table (idempotent per batch); either feed may be empty."""
+        self._append_new("valuations", valuations, VALUATION_COLUMNS, batch_id)
+        self._append_new("appearances", appearances, ["appearance_id"], batch_id)
+        history = {name: self._read_history(name).where(F.col("batch") <= batch_id) for name in HISTORY}
+        new = [rows.where(F.col("batch") == batch_id).select(*KEY) for rows in history.values()]
+        touched = new[0].unionByName(new[1]).distinct()
         years = [r["year"] for r in touched.select("year").distinct().collect()]
-        hist_v = (self._read_history("valuations", VALUATION_COLUMNS, upto=batch_id)
-                  .where(F.col("year").isin(years)).join(touched, KEY, "left_semi"))
-        hist_a = (self._read_history("appearances", APPEARANCE_COLUMNS, upto=batch_id)
-                  .where(F.col("year").isin(years)).join(touched, KEY, "left_semi"))
-        rows = clean_feature_rows(player_year_panel_frame(players, clubs, hist_v.drop("year"),
-                                                          hist_a.drop("year")))
-        self.rows.upsert(rows, batch_id)
-        self.spark.createDataFrame([(int(batch_id),)], "batch int").write.mode("ignore").parquet(
-            self._commit_marker(batch_id))
+        vals, apps = (rows.where(F.col("year").isin(years)).join(touched, KEY, "left_semi").drop("batch", "year")
+                      for rows in history.values())
+        self.rows.upsert(clean_feature_rows(player_year_panel_frame(players, clubs, vals, apps)), batch_id)
+        if not self.committed(batch_id):
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                self.rows.compact(batch_id)
+            self.spark.createDataFrame([(int(batch_id),)], "batch int").write.mode("ignore").parquet(
+                self._commit_marker(batch_id))
 
     def current_rows(self) -> DataFrame:
         """The stored pre-encoding feature rows (latest version of each player-year)."""
         return self.rows.read()
 
     def feature_table(self) -> DataFrame:
-        """The stored table encoded with the vocabulary of its current rows."""
-        rows = self.current_rows()
-        return encode_rows(rows, fit_vocabulary(rows, CATEGORY_COLUMNS))
+        """The stored table with its indicator columns."""
+        return encode_rows(self.current_rows())

@@ -56,7 +56,7 @@ def valuation_year_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_valuation_year_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                              max_files_per_trigger: int | None = 1, available_now: bool = True):
+                              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Maintain yearly mean valuations from valuation files arriving under ``source``."""
     updates = valuation_year_updates(_source(spark, "player_valuations", source,
                                              max_files_per_trigger))
@@ -74,14 +74,14 @@ def appearance_year_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_appearance_year_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               max_files_per_trigger: int | None = 1, available_now: bool = True):
+                               max_files_per_trigger: int | None = None, available_now: bool = True):
     """Maintain yearly appearance totals from appearance files arriving under ``source``."""
     updates = appearance_year_updates(_source(spark, "appearances", source, max_files_per_trigger))
     return _run(updates, KeyedTable(spark, table, KEY), checkpoint, available_now)
 
 
 def run_scoring_stream(spark: SparkSession, model: LinearModel, source: str, table: str,
-                       checkpoint: str, max_files_per_trigger: int | None = 1,
+                       checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True):
     """Score requests arriving under ``source`` with a model fitted once beforehand.
 

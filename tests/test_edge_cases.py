@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import age_at_year, hash_fraction_key, round_half_even, strict_date
 from marketlens.operators.encoding import fit_vocabulary
-from marketlens.operators.relational import (bounded_broadcast, drop_columns, exact_median_by_group,
+from marketlens.operators.relational import (drop_columns, exact_median_by_group,
                                              group_mean, group_sum, pairwise_correlation,
                                              year_range_filter)
 from marketlens.plans import features, scoring, splits
@@ -186,15 +186,6 @@ def test_validation_rule_order(spark):
     assert sorted(r["request_id"] for r in accepted.collect()) == [1, 6]
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    joined = spark.range(100).join(bounded_broadcast(small, 100), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() or \
-        "Broadcast" in joined._jdf.queryExecution().optimizedPlan().toString()
-    assert bounded_broadcast(big, 100) is big
-
-
 def test_feature_table_columns(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     ft = features.build_feature_table(spark, root)

@@ -1,4 +1,4 @@
-"""Physical-plan checks: pushdown, pruning, no row-wise Python, partial top-k, checked broadcast."""
+"""Physical-plan checks: pushdown, pruning, no row-wise Python, partial top-k, planned broadcast."""
 
 import pytest
 
