@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import calendar_year, strict_date
+from marketlens.functions import age_at_year, calendar_year, strict_date
 from marketlens.operators.relational import argmax_row, distinct_values, top_k_per_group
 from marketlens.plans.features import MEASURES, distinct_appearances, yearly_labels
 from marketlens.session import materialize
@@ -532,3 +532,54 @@ FROM t LEFT JOIN v b ON b.player_id = t.player_id AND b.year = from_year
 LEFT JOIN v a ON a.player_id = t.player_id AND a.year = to_year
 WHERE from_club_id <> to_club_id
 """
+
+
+def point_in_time_features(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """Each distinct valuation beside the player's form in the ``days`` before it and the club at that time.
+
+    Games are summed per player and day first, so the window sees at most one
+    row per calendar day of a player's career, however many games the feed holds.
+    """
+    cols = ["appearance_id", "player_id", "date", *MEASURES]
+    day = F.datediff("date", F.lit(dt.date(1970, 1, 1)))
+    daily = (distinct_appearances(read_table(spark, root, "appearances", cols), cols)
+             .where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
+             .groupBy("player_id", "date").agg(
+                 F.count(F.lit(1)).alias("games"), *[F.sum(F.col(c).cast("long")).alias(c) for c in MEASURES]))
+    values = materialize(_valuations(spark, root).dropDuplicates().where(F.col("market_value_in_eur").isNotNull())
+                         .select("player_id", "date", "market_value_in_eur", "current_club_id"), "valuations")
+    career = Window.partitionBy("player_id").orderBy("day")
+    recent = career.rangeBetween(-days, -1)
+    asked = values.select("player_id", "date", F.lit(True).alias("asked")).distinct()
+    form = (daily.withColumn("game_day", day).unionByName(asked, allowMissingColumns=True).withColumn("day", day)
+            .select("player_id", "date", "asked",
+                    *[F.coalesce(F.sum(c).over(recent), F.lit(0)).alias(c) for c in ["games", *MEASURES]],
+                    (F.col("day") - F.max("game_day").over(career.rangeBetween(Window.unboundedPreceding, -1)))
+                    .alias("days_since_last_game")).where("asked"))
+    clubs = read_table(spark, root, "clubs", ["club_id", "stadium_seats", "national_team_players"])
+    births = read_table(spark, root, "players", ["player_id", "date_of_birth"])
+    return (values.join(form, ["player_id", "date"])
+            .join(clubs, F.col("current_club_id") == F.col("club_id"), "left").join(births, "player_id", "left")
+            .select("player_id", "date", "market_value_in_eur", "current_club_id", "games", *MEASURES,
+                    "days_since_last_game", "stadium_seats", "national_team_players",
+                    age_at_year(F.year("date"), "date_of_birth").alias("age")))
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM player_valuations WHERE market_value_in_eur IS NOT NULL),
+a AS (SELECT DISTINCT ON (appearance_id) * FROM appearances),
+f AS (SELECT v.player_id, v.date, v.k, count(a.appearance_id) AS games,
+    coalesce(sum(yellow_cards), 0) AS yellow_cards, coalesce(sum(red_cards), 0) AS red_cards,
+    coalesce(sum(goals), 0) AS goals, coalesce(sum(assists), 0) AS assists,
+    coalesce(sum(minutes_played), 0) AS minutes_played
+  FROM (SELECT DISTINCT player_id, date, 1 AS k FROM v) v
+  LEFT JOIN a ON a.player_id = v.player_id AND a.date < v.date AND a.date >= v.date - 365 GROUP BY 1, 2, 3),
+l AS (SELECT v.player_id, v.date, max(a.date) AS last_game
+  FROM (SELECT DISTINCT player_id, date FROM v) v JOIN a ON a.player_id = v.player_id AND a.date < v.date GROUP BY 1, 2)
+SELECT v.player_id, v.date, v.market_value_in_eur, v.current_club_id, f.games, f.yellow_cards, f.red_cards, f.goals,
+  f.assists, f.minutes_played, v.date - l.last_game AS days_since_last_game, c.stadium_seats, c.national_team_players,
+  year(v.date) - year(p.date_of_birth) AS age
+FROM v JOIN f ON f.player_id = v.player_id AND f.date = v.date
+LEFT JOIN l ON l.player_id = v.player_id AND l.date = v.date
+LEFT JOIN clubs c ON c.club_id = v.current_club_id LEFT JOIN players p ON p.player_id = v.player_id
+"""

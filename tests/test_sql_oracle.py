@@ -42,6 +42,7 @@ CASES = [
     (explore.player_minutes_share, explore.PLAYER_MINUTES_SHARE_SQL),
     (explore.value_vs_minutes_share, explore.VALUE_VS_MINUTES_SHARE_SQL),
     (explore.value_change_by_transfer, explore.VALUE_CHANGE_BY_TRANSFER_SQL),
+    (explore.point_in_time_features, explore.POINT_IN_TIME_FEATURES_SQL),
     (splits.holdout_split, splits.HOLDOUT_SPLIT_SQL),
     (splits.split_sizes, splits.SPLIT_SIZES_SQL),
     (splits.train_test_label_balance, splits.TRAIN_TEST_LABEL_BALANCE_SQL),
