@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _NONE = np.int32(2**31 - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_ROW = 256
-_CELLS = 1 << 21
-_CACHED_WORDS = 300_000
-_CHARS_AT_ONCE = 1 << 20
+_CELLS = 1 << 19
+_CACHED_WORDS = 150_000
+_BYTES_AT_ONCE = 1 << 20
 
 
 class PairTable:
@@ -239,9 +240,9 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def _parts(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about a million characters; a longer text is one slice."""
-    sizes = np.array([len(x) if x else 0 for x in batch.column(text).to_pylist()], np.int64)
-    part = np.cumsum(sizes) // _CHARS_AT_ONCE
+    """The batch in slices of about a million bytes of text; a longer text is one slice."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // _BYTES_AT_ONCE
     edges = np.flatnonzero(np.diff(part, prepend=-1, append=-2)) if len(part) else []
     for a, b in zip(edges, edges[1:]):
         yield batch.slice(a, b - a)
