@@ -14,9 +14,15 @@ from marketlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    A corpus without any labelled document stays as it is, since there is nothing to learn from.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
     names = [name if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)]
-    found = language_id.identify(docs.toDF(*names), language_id.train(docs), keep=tuple(names))
+    found = language_id.identify(docs.toDF(*names), model, keep=tuple(names))
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(names).toDF(*docs.columns)
 
 

@@ -91,11 +91,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_row
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that
     links reach) and kept (whether that is the row itself). Only vectors of equal length are
-    compared. Vectors that are null, empty, zero or hold a null or non-finite number, and those with a null label,
-    link with nothing. Equal vectors are compared once and counted as often as they occur.
+    compared. Vectors that are null, empty, zero or hold a null or non-finite number, and rows without
+    a label or vec_id, link with nothing. Equal vectors are compared once and counted as often as they occur.
     """
     wide = F.transform("embedding", lambda x: x.cast("double"))
-    sound = (F.col("label").isNotNull() & F.col("embedding").isNotNull()
+    sound = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()
              & F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists(wide, lambda x: x != 0))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label",
@@ -119,7 +119,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_row
     linked = rows.where("sound").join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("NOT sound").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                            F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def exact_duplicates(docs: DataFrame, bits: int = 64) -> DataFrame:
         F.count("*").alias("group_size"),
         F.max_by("doc_id", F.struct("chars", -F.col("doc_id"))).alias("keep_id")), "recipe-groups")
     return rows.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -77,9 +77,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], languages: list[str], landmarks_per_language: int = 64,
         ridge: float = 1e-3) -> KernelModel:
-    """Fit the one-versus-rest regressions on labelled texts; the first of each language are landmarks."""
+    """Fit the one-versus-rest regressions on labelled texts; the first of each language are landmarks.
+
+    Without texts the model knows no language, and every text is ``und`` to it.
+    """
     names = sorted(set(languages))
     symbol_of = _symbol_table(texts)
+    if not names:
+        return KernelModel([], symbol_of, np.zeros(_CODES, np.int32), np.zeros((1, 0), np.float32))
     chosen = [i for name in names
               for i in [k for k, x in enumerate(languages) if x == name][:landmarks_per_language]]
     seen = np.zeros(_CODES, bool)
@@ -102,6 +107,8 @@ def fit(texts: list[str], languages: list[str], landmarks_per_language: int = 64
 
 def score_texts(model: KernelModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The language and the score (0 to 1) of each text."""
+    if not model.languages:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     known = [text if text and _LETTER.search(text) else None for text in texts]
     rows = _presence([text or "" for text in known], model.symbol_of, model.column_of, len(model.weights) - 1)
     scores = (rows @ model.weights) / _unit(rows)
@@ -120,8 +127,6 @@ def train(labelled: DataFrame, per_language: int = 200, max_chars: int = 20_000)
     sample = (sample_per_label(labelled, "doc_id", "lang", per_language)
               .where(F.length("text").between(1, max_chars))
               .select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text", "lang"]))
-    if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

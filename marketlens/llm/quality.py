@@ -84,11 +84,15 @@ def fit(texts: list[str], good: list[bool], shares: dict[bool, float] | None = N
     """Build the dictionaries from three quarters of the texts and the curve from the rest.
 
     ``shares`` are the classes' shares among all labelled rows, where the sample does not keep them.
+    Where a class has no text, every text gets the same score.
     """
     groups = {flag: [text for text, x in zip(texts, good) if x == flag] for flag in (True, False)}
     learn = {flag: [x for i, x in enumerate(group) if i % 4] or group for flag, group in groups.items()}
     curve = {flag: [x for i, x in enumerate(group) if i % 4 == 0] for flag, group in groups.items()}
     model = CompressionModel(_dictionary(learn[True]), _dictionary(learn[False]))
+    if not all(groups.values()):
+        model.intercept = float(np.log((len(groups[True]) + 1) / (len(groups[False]) + 1)))
+        return model
     comparer = SizeComparer(model)
     x, y, weight = [], [], []
     for flag, group in curve.items():
@@ -112,8 +116,6 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_chars:
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .where(F.length("text").between(1, max_chars))
             .toPandas().sort_values(["doc_id", "text", "quality"]))
-    if rows["quality"].nunique() < 2:
-        raise ValueError("labelled texts of both qualities are needed")
     total = sum(shares.values())
     return fit(rows["text"].tolist(), [x == 1 for x in rows["quality"]], {k: n / total for k, n in shares.items()})
 

@@ -25,7 +25,7 @@ from marketlens.session import materialize
 SEED = 42
 SHARD_ROWS = 4096
 _HASHES_AT_ONCE = 1 << 16
-_SEARCHES_AT_ONCE = 512
+_SEARCHES_AT_ONCE = 256
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -156,10 +156,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ``fingerprint`` is 16 hex digits. ``component_id`` is the smallest doc_id that can be reached over
     fingerprints at most ``max_bits`` bits apart. Equal fingerprints are one node, so copies cost
     nothing in the search. Null and empty texts have fingerprint 0 and are linked like any other.
+    A row without a doc_id links nothing.
     """
     prints = materialize(fingerprints(docs, shingle_words), "simhash-documents")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-distinct")
-    components = connected_components(link_fingerprints(nodes, max_bits))
+    components = connected_components(link_fingerprints(nodes.where("node IS NOT NULL"), max_bits))
     groups = materialize(nodes.join(components, "node", "left")
                          .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "simhash-groups")
     return prints.join(groups, "fingerprint").select(

@@ -18,5 +18,5 @@ def test_stages_keep_the_columns_and_take_effect(spark):
 
 
 def test_empty_table(spark):
-    for name, stage in corpus_pipeline.STAGES[1:]:
+    for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), "").count() == 0, name
