@@ -16,13 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import explore, features, models, scoring, splits
+from marketlens.plans import explore, features, group_models, models, scoring, splits, tree_models
 
 
 def _jobs() -> dict:
     """Public functions of the plan modules with the job signature (spark, root) -> DataFrame."""
     found = {}
-    for module in (features, explore, splits, models, scoring):
+    for module in (features, explore, splits, models, group_models, tree_models, scoring):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

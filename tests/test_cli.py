@@ -19,5 +19,5 @@ def test_cli_writes_the_job_result(spark, tmp_path):
 
 
 def test_cli_lists_the_jobs():
-    assert {"feature_table", "compare_models", "score_new_rows", "model_report"} <= set(JOBS)
+    assert {"feature_table", "compare_models", "score_new_rows", "league_models", "nonlinear_value_model"} <= set(JOBS)
     assert "model_data" not in JOBS
