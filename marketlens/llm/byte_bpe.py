@@ -248,41 +248,54 @@ def _parts(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], coder: BytePairCoder) -> Iterator[pa.RecordBatch]:
+    """The batches with ids in place of their last column, the text."""
+    encoder = TextEncoder(coder)
+    for batch in batches:
+        text = batch.num_columns - 1
+        for part in _parts(batch, text):
+            ids, counts = encoder.encode(part.column(text).to_pylist())
+            lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), ids)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*part.schema.names[:-1], "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], coder: BytePairCoder, at: int) -> Iterator[pa.RecordBatch]:
+    """The batches with the bytes of the ids in column ``at`` behind their other columns."""
+    for batch in batches:
+        texts = [None if ids.values is None else coder.decode(ids.values.to_numpy(zero_copy_only=False))
+                 for ids in batch.column(at)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                         names=[*batch.schema.names, "decoded"])
+
+
+def _types(rows: DataFrame) -> str:
+    return "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in rows.schema.fields)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The token ids of every whole text: the columns ``keep`` and ``ids``, one row per row of ``docs``.
 
     Null and empty texts have no ids. Special tokens' names are ordinary text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairCoder(ranks))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
-        for batch in batches:
-            for part in _parts(batch, len(keep)):
-                ids, counts = encoder.encode(part.column(len(keep)).to_pylist())
-                lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*keep, "ids"])
-
-    rows = docs.select(*keep, F.col("text"))
-    types = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{types}, ids array<int>")
+    return docs.select(*keep, F.col("text")).mapInArrow(
+        lambda batches: _encoded(batches, shared.value), f"{_types(docs.select(*keep))}ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for as ``decoded``; null for null ids."""
     shared = encoded.sparkSession.sparkContext.broadcast(BytePairCoder(ranks))
     at = encoded.columns.index("ids")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value, at), f"{_types(encoded)}decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = shared.value
-        for batch in batches:
-            texts = [None if ids.values is None else coder.decode(ids.values.to_numpy(zero_copy_only=False))
-                     for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, "decoded"])
 
-    types = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema.fields)
-    return encoded.mapInArrow(run, f"{types}, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """What :func:`decode` makes of the result of :func:`encode`, by one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairCoder(ranks))
+    at = len(keep)
+    return docs.select(*keep, F.col("text")).mapInArrow(
+        lambda batches: _decoded(_encoded(batches, shared.value), shared.value, at),
+        f"{_types(docs.select(*keep))}ids array<int>, decoded binary")
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -292,8 +305,7 @@ def rank_file(folder: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: token count, and digests of the ids and of the decoded bytes."""
-    ranks = load_ranks(rank_file())
-    coded = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), ranks), ranks)
+    coded = encode_and_decode(spark.read.parquet(f"{root}/documents.parquet"), load_ranks(rank_file()))
     return coded.select(F.col("doc_id").cast("long"), F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

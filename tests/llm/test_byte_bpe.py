@@ -54,4 +54,5 @@ def test_odd_rows(spark, ranks):
     coded = byte_bpe.decode(byte_bpe.encode(documents(spark), ranks, keep=("doc_id", "size")), ranks)
     assert coded.columns == ["doc_id", "size", "ids", "decoded"]
     assert {i: row["decoded"].decode() for i, row in by_id(coded).items()} == {row[0]: row[1] or "" for row in DOCS}
+    assert by_id(byte_bpe.encode_and_decode(documents(spark), ranks, keep=("doc_id", "size"))) == by_id(coded)
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
