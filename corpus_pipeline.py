@@ -49,9 +49,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode every text: (doc_id, lang, source, n_tokens, ids, and whether decoding gives the text back)."""
-    ranks = byte_bpe.load_ranks(byte_bpe.rank_file())
-    coded = byte_bpe.decode(byte_bpe.encode(docs.withColumn("digest", F.sha2("text", 256)), ranks,
-                                            keep=("doc_id", "lang", "source", "digest")), ranks)
+    coded = byte_bpe.encode_and_decode(
+        docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256)), byte_bpe.load_ranks(byte_bpe.rank_file()),
+        keep=("doc_id", "lang", "source", "digest"))
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
                         (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))
 
