@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by overlapping windows of three lines.
 
-Every three consecutive lines that are not blank form a window. Of windows that occur more than
-once anywhere, the first occurrence (smallest doc_id, then first in the text) stays. The lines
+Every three consecutive lines that are not blank form a window, and so does a single line of over
+50 words, since a whole paragraph is often one line. Of windows that occur more than once anywhere, the first occurrence (smallest doc_id, then first in the text) stays. The lines
 that later occurrences cover are merged and removed.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.session import materialize
 
 WINDOW_LINES = 3
+#: A line of more words than this is a window of its own too.
+LONG_LINE_WORDS = 50
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,15 +34,26 @@ def _row_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def _is_long(line: Column) -> Column:
+    return (F.length(line) > 2 * LONG_LINE_WORDS) & (F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) > LONG_LINE_WORDS)
+
+
 def _windows(text: Column) -> Column:
-    """Start and 128-bit hash of every window; a text of fewer lines is one window, a blank one has none."""
+    """Start, last line and 128-bit hash of every window.
+
+    A text of fewer lines is one window, a blank one has none.
+    """
     def hashed(lines: Column, filled: Column) -> Column:
-        def at(start: Column) -> Column:
-            part = F.transform(F.slice(filled, start + 1, F.lit(WINDOW_LINES)), lambda i: lines[i])
-            return _let(part, lambda p: F.struct(start.alias("start"), F.xxhash64(p).alias("h1"),
-                                                 F.xxhash64(F.lit(1), p).alias("h2")))
+        def of(size: int) -> Callable[[Column], Column]:
+            return lambda start: _let(
+                F.transform(F.slice(filled, start + 1, F.lit(size)), lambda i: lines[i]),
+                lambda part: F.struct(start.alias("start"), (start + size - 1).alias("end"),
+                                      F.xxhash64(part).alias("h1"), F.xxhash64(F.lit(1), part).alias("h2")))
         last = F.greatest(F.size(filled) - WINDOW_LINES, F.lit(0))
-        return F.transform(F.when(F.size(filled) > 0, F.sequence(F.lit(0), last)), at)
+        long = F.filter(F.sequence(F.lit(0), F.size(filled) - 1), lambda i: _is_long(lines[filled[i]]))
+        return (F.when(F.size(filled) > 1, F.concat(F.transform(F.sequence(F.lit(0), last), of(WINDOW_LINES)),
+                                                    F.transform(long, of(1))))
+                .when(F.size(filled) == 1, F.array(of(WINDOW_LINES)(F.lit(0)))))
 
     return _let(F.split(text, "\n", -1), lambda lines: _let(_filled(lines), lambda filled: hashed(lines, filled)))
 
@@ -56,7 +69,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("n > 1").select("h1", "h2", "first"), "repeated-windows")
     later = windows.join(repeated, ["h1", "h2"]).where(F.struct("doc_id", "start") != F.col("first"))
     return later.groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence("start", F.col("start") + WINDOW_LINES - 1)))).alias("covered"))
+        F.sequence("start", "end")))).alias("covered"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

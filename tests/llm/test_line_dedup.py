@@ -1,3 +1,5 @@
+import re
+
 from datasets import sf
 from marketlens.llm import line_dedup
 from odd_rows import DOCS, STORY, by_id, documents
@@ -11,6 +13,8 @@ def plain(docs):
         filled = [i for i, line in enumerate(lines) if line.strip(" ")]
         for start in range(max(1, len(filled) - 2) if filled else 0):
             windows.append((tuple(lines[i] for i in filled[start:start + 3]), doc, filled[start:start + 3]))
+        if len(filled) > 1:
+            windows += [((lines[i],), doc, [i]) for i in filled if len(re.findall(r"[^ \t-\r]+", lines[i])) > 50]
     seen, gone = set(), {doc: set() for doc in docs}
     for window, doc, at in windows:
         if window in seen:
@@ -37,3 +41,12 @@ def test_odd_rows(spark):
     assert found[11]["left_text"] == "First line here.\nLast line here."
     assert found[4]["left_text"] is None and found[1]["covered"] == "x"
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_long_line_between_other_lines(spark):
+    passage = " ".join(f"word{i}" for i in range(51))
+    short = " ".join(f"word{i}" for i in range(50))
+    texts = {1: f"a\n{passage}\nb\n{short}", 2: f"c\n{passage}\n{short}\nd", 3: passage, 4: f"{passage}\n\n{passage}\ne"}
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = {row.doc_id: row.text for row in cut.select("doc.doc_id", "text").collect()}
+    assert found == {1: texts[1], 2: f"c\n{short}\nd", 3: "", 4: "\ne"} == plain(texts)
