@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by overlapping windows of three lines.
 
-Every three consecutive lines that are not blank form a window, and so does a single line of over
-50 words, since a whole paragraph is often one line. Of windows that occur more than once anywhere, the first occurrence (smallest doc_id, then first in the text) stays. The lines
-that later occurrences cover are merged and removed.
+Every three consecutive lines that are not blank form a window, and so do one or two such lines of
+over 50 words in all, since a whole paragraph is often one line. Of windows that occur more than
+once anywhere, the first occurrence (smallest doc_id, then first in the text) stays. The lines that
+later occurrences cover are merged and removed.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from marketlens.session import materialize
 
 WINDOW_LINES = 3
-#: A line of more words than this is a window of its own too.
-LONG_LINE_WORDS = 50
+#: Fewer lines are a window too when they have more words than this together.
+LONG_WORDS = 50
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,8 +35,13 @@ def _row_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _is_long(line: Column) -> Column:
-    return (F.length(line) > 2 * LONG_LINE_WORDS) & (F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) > LONG_LINE_WORDS)
+def _long_runs(words: Column, size: int) -> Column:
+    """Starts of the runs of ``size`` lines, short of the whole text, that have over LONG_WORDS words.
+
+    ``words`` has the number of words of each line.
+    """
+    return F.filter(F.sequence(F.lit(0), F.size(words) - size), lambda start: (F.size(words) > size) & (
+        sum((words[start + i] for i in range(1, size)), words[start]) > LONG_WORDS))
 
 
 def _windows(text: Column) -> Column:
@@ -50,9 +56,10 @@ def _windows(text: Column) -> Column:
                 lambda part: F.struct(start.alias("start"), (start + size - 1).alias("end"),
                                       F.xxhash64(part).alias("h1"), F.xxhash64(F.lit(1), part).alias("h2")))
         last = F.greatest(F.size(filled) - WINDOW_LINES, F.lit(0))
-        long = F.filter(F.sequence(F.lit(0), F.size(filled) - 1), lambda i: _is_long(lines[filled[i]]))
-        return (F.when(F.size(filled) > 1, F.concat(F.transform(F.sequence(F.lit(0), last), of(WINDOW_LINES)),
-                                                    F.transform(long, of(1))))
+        counts = F.transform(filled, lambda i: F.regexp_count(lines[i], F.lit(r"[^\x20\x09-\x0D]+")))
+        return (F.when(F.size(filled) > 1, _let(counts, lambda words: F.concat(
+                    F.transform(F.sequence(F.lit(0), last), of(WINDOW_LINES)),
+                    *[F.transform(_long_runs(words, size), of(size)) for size in range(1, WINDOW_LINES)])))
                 .when(F.size(filled) == 1, F.array(of(WINDOW_LINES)(F.lit(0)))))
 
     return _let(F.split(text, "\n", -1), lambda lines: _let(_filled(lines), lambda filled: hashed(lines, filled)))

@@ -13,8 +13,9 @@ def plain(docs):
         filled = [i for i, line in enumerate(lines) if line.strip(" ")]
         for start in range(max(1, len(filled) - 2) if filled else 0):
             windows.append((tuple(lines[i] for i in filled[start:start + 3]), doc, filled[start:start + 3]))
-        if len(filled) > 1:
-            windows += [((lines[i],), doc, [i]) for i in filled if len(re.findall(r"[^ \t-\r]+", lines[i])) > 50]
+        for at in [[i] for i in filled] + [list(pair) for pair in zip(filled, filled[1:])]:
+            if len(filled) > len(at) and len(re.findall(r"[^ \t-\r]+", "\n".join(lines[i] for i in at))) > 50:
+                windows.append((tuple(lines[i] for i in at), doc, at))
     seen, gone = set(), {doc: set() for doc in docs}
     for window, doc, at in windows:
         if window in seen:
@@ -50,3 +51,13 @@ def test_long_line_between_other_lines(spark):
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     found = {row.doc_id: row.text for row in cut.select("doc.doc_id", "text").collect()}
     assert found == {1: texts[1], 2: f"c\n{short}\nd", 3: "", 4: "\ne"} == plain(texts)
+
+
+def test_two_lines_between_other_lines(spark):
+    """Two lines are a passage when they have over 50 words together, also with a blank line between them."""
+    one, two, less = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("one", 25), ("two", 26), ("less", 25)))
+    texts = {1: f"a\n{one}\n{two}\nb\n{one}\n{less}\nc", 2: f"d\n{one}\n\n{two}\ne", 3: f"f\n{one}\n{less}\ng",
+             4: f"{one}\n{two}", 5: f"h\n{two}\n{one}\ni"}
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = {row.doc_id: row.text for row in cut.select("doc.doc_id", "text").collect()}
+    assert found == texts | {2: "d\n\ne", 4: ""} == plain(texts)
