@@ -25,7 +25,7 @@ RULES = {("net", "/"): "block", ("example.net", "/en/"): "allow",
 #: Words in host names that mark a page as unwanted when the classifier learns.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "lottery", "malware", "phishing",
                   "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx")
-#: A word enters a model when it makes up at least this share of all words: at most a million words can.
+#: Words that make up at least this share of all words are sent to every task: at most a million can.
 LEAST_SHARE = 1e-6
 _LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+|\d+")
@@ -118,19 +118,51 @@ def segment(urls: DataFrame, counts: dict[str, int]) -> DataFrame:
         run, "page_id long, host string, path string, tokens array<string>")
 
 
-def unwanted_odds(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> tuple[float, dict[str, float]]:
-    """Naive Bayes: the log-odds of an unwanted page, and what each frequent word adds to them."""
+def word_weights(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> tuple[float, DataFrame]:
+    """Naive Bayes: the log-odds of an unwanted page, and what each word adds to them: (word, n, weight)."""
     marked = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{word}") for word in unwanted])).cast("long")
     pages = segmented.select("tokens", marked.alias("marked"))
     n, bad = pages.agg(F.count("*"), F.coalesce(F.sum("marked"), F.lit(0))).first()
     counts = materialize(pages.select(F.explode("tokens").alias("word"), "marked").groupBy("word")
                          .agg(F.count("*").alias("n"), F.sum("marked").alias("bad")), "url-tokens")
-    kept = _frequent(counts).collect()
-    of_bad = sum(row["bad"] for row in kept) + len(kept)
-    of_good = sum(row["n"] - row["bad"] for row in kept) + len(kept)
-    odds = {row["word"]: math.log((row["bad"] + 1) / of_bad) - math.log((row["n"] - row["bad"] + 1) / of_good)
-            for row in kept}
-    return math.log((bad + 1) / (n - bad + 1)), odds
+    of_bad, of_good = counts.agg(F.coalesce(F.sum(F.col("bad") + 1), F.lit(0)),
+                                 F.coalesce(F.sum(F.col("n") - F.col("bad") + 1), F.lit(0))).first()
+    weight = F.log((F.col("bad") + 1) / F.lit(of_bad)) - F.log((F.col("n") - F.col("bad") + 1) / F.lit(of_good))
+    return math.log((bad + 1) / (n - bad + 1)), counts.select("word", "n", weight.alias("weight"))
+
+
+def page_odds(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+    """The log-odds that each page is unwanted: (page_id, host, path, odds).
+
+    The weights of frequent words and of the unwanted ones are sent to every task. Those of all other
+    words grow with the pages, so they are joined to the URLs that hold them.
+    """
+    prior, weights = word_weights(segmented, unwanted)
+    fixed = weights.where(F.col("word").isin([f"{part}:{word}" for part in ("host", "path") for word in unwanted]))
+    sent = {row["word"]: row["weight"] for row in _frequent(weights).unionByName(fixed).collect()}
+    shared = segmented.sparkSession.sparkContext.broadcast(sent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = shared.value
+        for batch in batches:
+            tokens = batch.column(3).to_pylist()
+            odds = [prior + sum(weight.get(word, 0.0) for word in words) for words in tokens]
+            rare = [[word for word in words if word not in weight] for words in tokens]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(odds, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                names=["page_id", "host", "path", "odds", "rare"])
+
+    scored = segmented.mapInArrow(run, "page_id long, host string, path string, odds double, rare array<string>")
+    if weights.count() == len(sent):
+        return scored.drop("rare")
+    scored = materialize(scored, "url-odds")
+    open_pages = scored.where(F.size("rare") > 0)
+    # Equal URLs have equal words, so each is looked up once.
+    added = (open_pages.dropDuplicates(["host", "path"]).select("host", "path", F.explode("rare").alias("word"))
+             .join(weights.hint("merge"), "word").groupBy("host", "path").agg(F.sum("weight").alias("added")))
+    return scored.where(F.size("rare") == 0).drop("rare").unionByName(
+        open_pages.join(added.hint("merge"), ["host", "path"])
+        .select("page_id", "host", "path", (F.col("odds") + F.col("added")).alias("odds")))
 
 
 def judge(pages: DataFrame, rules: dict[tuple[str, str], str] = RULES) -> DataFrame:
@@ -143,18 +175,7 @@ def judge(pages: DataFrame, rules: dict[tuple[str, str], str] = RULES) -> DataFr
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     segmented = materialize(segment(urls, word_counts(pages)), "url-segments")
-    prior, odds = unwanted_odds(segmented)
-    shared = pages.sparkSession.sparkContext.broadcast(odds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = shared.value
-        for batch in batches:
-            scores = [prior + sum(weight.get(word, 0.0) for word in words) for words in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())],
-                                             names=["page_id", "host", "path", "odds"])
-
-    scored = segmented.mapInArrow(run, "page_id long, host string, path string, odds double")
-    return scored.select(
+    return page_odds(segmented).select(
         "page_id", "host", "path", _matching_rule(rules, {rule: "".join(rule) for rule in rules}).alias("rule"),
         F.coalesce(_matching_rule(rules, rules), F.when(F.col("odds") > 0, "block").otherwise("allow")).alias("verdict"))
 

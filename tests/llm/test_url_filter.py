@@ -1,3 +1,4 @@
+import pytest
 from datasets import sf
 from marketlens.llm import url_filter
 from odd_rows import by_id
@@ -45,3 +46,24 @@ def test_unwanted_hosts_are_blocked(spark):
     free = [row for row in found.values() if row["rule"] is None]
     assert all((row["verdict"] == "block") == any(word in row["host"] for word in ("casino", "pills", "bets", "spam", "ads"))
                for row in free)
+
+
+def test_rare_words_count_in_full(spark, monkeypatch):
+    """Words too rare to be sent to every task still block a page; the pages are made up."""
+    monkeypatch.setattr(url_filter, "LEAST_SHARE", 0.1)
+    urls = ["http://garden.com/tea"] * 40 + ["http://warez.com/keygen"] * 3 + ["http://files.com/keygen", None]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    found = by_id(url_filter.judge(pages), "page_id")
+    assert [found[i]["verdict"] for i in range(len(urls))] == ["allow"] * 40 + ["block"] * 4 + ["allow"]
+
+
+def test_odds_do_not_depend_on_what_is_sent(spark, monkeypatch):
+    pages = spark.read.parquet(sf("sf0.001") + "/pages.parquet")
+    host, path = url_filter.split_url(pages.url)
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    segmented = url_filter.segment(urls, url_filter.word_counts(pages))
+    found = []
+    for share in (0, 0.01):
+        monkeypatch.setattr(url_filter, "LEAST_SHARE", share)
+        found.append({i: row["odds"] for i, row in by_id(url_filter.page_odds(segmented), "page_id").items()})
+    assert found[0] == pytest.approx(found[1]) and len(found[0]) == pages.count()
