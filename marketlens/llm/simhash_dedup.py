@@ -111,7 +111,7 @@ def smallest_in_group(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _link_shard(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Search a shard's tree for every one of its fingerprints; each node hangs on its group's smallest."""
-    rows = rows.drop_duplicates("node").sort_values("node")
+    rows = rows.drop_duplicates("fingerprint").sort_values("node")
     nodes, values = rows["node"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
     if len(nodes) == 0:
         return pd.DataFrame({"node": nodes, "lower": nodes})
@@ -122,14 +122,14 @@ def _link_shard(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
         a.append(query + start)
         b.append(node)
     root = smallest_in_group(len(nodes), np.concatenate(a), np.concatenate(b))
-    moved = root != np.arange(len(nodes))
+    moved = nodes[root] != nodes
     return pd.DataFrame({"node": nodes[moved], "lower": nodes[root[moved]]})
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Edges that join all fingerprints linked at ``max_bits`` or fewer bits: (node, lower).
 
-    ``prints`` has distinct fingerprints, each with its node, a long.
+    ``prints`` has distinct fingerprints, each with its node, a long. Several may have the same node.
     """
     cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
     bands = F.array(*[F.struct(
@@ -156,6 +156,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ``fingerprint`` is 16 hex digits. ``component_id`` is the smallest doc_id that can be reached over
     fingerprints at most ``max_bits`` bits apart. Equal fingerprints are one node, so copies cost
     nothing in the search. Null and empty texts have fingerprint 0 and are linked like any other.
+    Where a doc_id repeats with different texts, fingerprints with the same smallest doc_id are one group.
     A row without a doc_id links nothing.
     """
     prints = materialize(fingerprints(docs, shingle_words), "simhash-documents")

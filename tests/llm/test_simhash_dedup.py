@@ -73,3 +73,14 @@ def test_a_crowded_band_is_cut_into_blocks(spark):
     found = simhash_dedup.connected_components(edges).collect()
     groups = {i: i for i in range(len(values))} | {row.node: row.component for row in found}
     assert groups == plain_groups(dict(enumerate(values.tolist())))
+
+
+def test_texts_that_share_an_id_are_all_searched(spark):
+    """Two fingerprints far apart have the same smallest id, and each has a near one of its own."""
+    values = [0, (1 << 62) - 1]
+    prints = spark.createDataFrame([(1, values[0]), (1, values[1]), (2, values[0] ^ 1), (3, values[1] ^ 1)],
+                                   "node long, fingerprint long")
+    edges = simhash_dedup.link_fingerprints(prints, 2).collect()
+    assert {(row.node, row.lower) for row in edges} == {(2, 1), (3, 1)}
+    near = prints.where("node = 1").selectExpr("node", "fingerprint ^ (node + 1) AS fingerprint").union(prints)
+    assert all(row.node > row.lower for row in simhash_dedup.link_fingerprints(near, 2).collect())
