@@ -32,7 +32,7 @@ PARTS = 10 ** 9
 TOP_TERMS = 200
 #: How far share p is from share q.
 DIFFERENCE = "(p - q) * (p - q) div q"
-_BYTES_AT_ONCE = 1 << 24
+_BYTES_AT_ONCE = 1 << 22
 _TERMS_AT_ONCE = 50_000
 _CELLS_AT_ONCE = 1 << 20
 _BLOCK = 512
