@@ -79,7 +79,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-(1 << 63))).alias("place"), "text")
     rows = rows.withColumn("down", -F.col("place").cast("double"))
-    cuts = sorted(set(rows.approxQuantile("down", [i / parts for i in range(1, parts)], 1 / (4 * parts))))
+    cuts = sorted(set(rows.approxQuantile("down", [i / parts for i in range(1, parts)], 1 / (4 * parts)))) or [0.0]
     ranged = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="down", outputCol="range").transform(rows)
     # One row for each range: the id that it starts with.
     starts = ranged.groupBy("range").agg(F.max("place").alias("first")).orderBy("range").collect()
