@@ -35,11 +35,15 @@ def strict_date(text: Column | str, pattern: str = "yyyy-MM-dd", what: str = "da
             .otherwise(parsed))
 
 
-def hash_fraction_key(salt: str, seed: int, *cols: str) -> Column:
-    """First 8 hex digits of md5('salt:seed:c1:c2...') as an unsigned integer.
+def key_digest(salt: str, seed: int, *cols: str) -> Column:
+    """md5('salt:seed:c1:c2...') as 32 hexadecimal digits.
 
     Depends only on the row's values, so assignments built on it are the same
     whatever the row order or partitioning.
     """
-    text = F.concat_ws(":", F.lit(salt), F.lit(str(seed)), *[F.col(c).cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    return F.md5(F.concat_ws(":", F.lit(salt), F.lit(str(seed)), *[F.col(c).cast("string") for c in cols]))
+
+
+def hash_fraction_key(salt: str, seed: int, *cols: str) -> Column:
+    """First 8 digits of :func:`key_digest` as an unsigned integer."""
+    return F.conv(F.substring(key_digest(salt, seed, *cols), 1, 8), 16, 10).cast("long")

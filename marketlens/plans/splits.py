@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import hash_fraction_key
-from marketlens.plans.features import KEY, LABEL, FeatureTable, build_feature_table
+from marketlens.functions import hash_fraction_key, key_digest
+from marketlens.operators.ordering import cut_in_order
+from marketlens.plans.features import KEY, LABEL, FeatureTable, build_feature_table, feature_rows
 from marketlens.session import materialize
 
 # Seed mixed into every split hash, the number of training folds, and the
@@ -39,6 +40,30 @@ def assign_holdout(df: DataFrame, seed: int = SEED, n_folds: int = N_FOLDS,
     return df.withColumn("split", split).withColumn("fold", fold).withColumn("inner_fold", inner)
 
 
+def assign_exact_holdout(df: DataFrame, seed: int = SEED, n_folds: int = N_FOLDS) -> DataFrame:
+    """Add ``split`` and ``fold`` with exact sizes: a quarter of the rows (rounded up) for testing, equal folds.
+
+    The rows with the smallest split digests are the test rows. The others are cut into successive folds
+    in the order of a second digest; sizes differ by one at most, the larger folds first. Unlike
+    :func:`assign_holdout`, a new row can move others across a cut. ``df`` should be stored.
+    """
+    keyed = df.withColumn("_split", key_digest("split", seed, *KEY)).withColumn("_fold", key_digest("fold", seed, *KEY))
+    n = df.count()
+    n_test = -(-n // 4)
+    parts = cut_in_order(keyed, "_split", [n_test, n - n_test])
+    sizes = [(n - n_test + n_folds - 1 - fold) // n_folds for fold in range(n_folds)]
+    train = cut_in_order(parts.where("part = 1").drop("part"), "_fold", sizes)
+    return (parts.where("part = 0").withColumn("split", F.lit("test")).withColumn("fold", F.lit(None).cast("int"))
+            .unionByName(train.withColumn("split", F.lit("train")).withColumn("fold", F.col("part").cast("int")))
+            .drop("part", "_split", "_fold"))
+
+
+def exact_size_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature row's split and fold when exactly a quarter is held out and the folds are equal."""
+    keys = materialize(feature_rows(spark, root).select(*KEY), "feature-keys")
+    return assign_exact_holdout(keys).select(*KEY, "split", "fold")
+
+
 def split_feature_table(spark: SparkSession, root: str) -> tuple[FeatureTable, DataFrame]:
     """The feature table, and its rows stored with their split and folds."""
     ft = build_feature_table(spark, root)
@@ -164,7 +189,14 @@ def _split_sqls() -> dict[str, str]:
     feats = _model_features()
     stats = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_pop(CAST({c} AS DOUBLE)) AS s_{c}"
                       for c in feats)
+    digest = "md5('{}:42:' || CAST(player_id AS VARCHAR) || ':' || CAST(year AS VARCHAR))"
     out = {
+        "exact": f"""
+WITH r AS (SELECT player_id, year, row_number() OVER (ORDER BY {digest.format("split")}) <= ceil(count(*) OVER () / 4) AS test
+  FROM ({FEATURE_ROWS_SQL}) f)
+SELECT player_id, year, 'test' AS split, CAST(NULL AS INT) AS fold FROM r WHERE test
+UNION ALL
+SELECT player_id, year, 'train', CAST(ntile(10) OVER (ORDER BY {digest.format("fold")}) - 1 AS INT) FROM r WHERE NOT test""",
         "holdout": f"SELECT player_id, year, split, fold FROM ({h}) h",
         "sizes": f"""WITH h AS ({h})
 SELECT split, fold, CAST(count(*) AS BIGINT) AS rows, count(*) / (SELECT count(*) FROM h) AS share
@@ -190,6 +222,7 @@ FROM ({holdout_sql(FEATURE_ROWS_SQL)}) h GROUP BY 1""",
 
 _SQL = _split_sqls()
 HOLDOUT_SPLIT_SQL = _SQL["holdout"]
+EXACT_SIZE_SPLIT_SQL = _SQL["exact"]
 SPLIT_SIZES_SQL = _SQL["sizes"]
 TRAIN_TEST_LABEL_BALANCE_SQL = _SQL["balance"]
 PLAYERS_PER_YEAR_SQL = _SQL["per_year"]
