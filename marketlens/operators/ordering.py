@@ -1,4 +1,4 @@
-"""Cutting a table into parts of exact sizes, without sorting it."""
+"""Places of rows in an order, and cuts of exact sizes, for tables of any size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 # Rows are counted by this many leading hexadecimal digits: 65,536 buckets.
 _PREFIX_DIGITS = 4
+# monotonically_increasing_id() has the number of the task above this many bits.
+_TASK_BITS = 33
 
 
 def cut_in_order(rows: DataFrame, digest: str, sizes: list[int]) -> DataFrame:
@@ -36,3 +40,23 @@ def cut_in_order(rows: DataFrame, digest: str, sizes: list[int]) -> DataFrame:
     split = placed.where(F.col("part") < F.col("_last")).withColumn(
         "part", part(F.col("_before") + F.row_number().over(within) - 1))
     return placed.where(F.col("part") == F.col("_last")).unionByName(split).drop("_bucket", "_before", "_last")
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """``rows`` with their ``position`` (from 0) in their group, and the group's number of rows as ``width``.
+
+    ``group`` must not be null. Rows are dealt out by ranges of (group, order) and stored, so a large
+    group is spread over many tasks. Each task numbers its rows; what earlier tasks hold of a group is
+    added from one count per task and group. Null comes first in the order.
+    """
+    dealt = materialize(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                        .withColumn("_row", F.monotonically_increasing_id()), name)
+    task = F.shiftright("_row", _TASK_BITS)
+    runs = dealt.groupBy(F.col(group).alias("_group"), task.alias("_task")).agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("_group").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    runs = runs.select("_group", "_task", (before - F.col("_first")).alias("_shift"),
+                       F.sum("_rows").over(Window.partitionBy("_group")).alias("width"))
+    joined = dealt.join(runs, (F.col(group) == F.col("_group")) & (task == F.col("_task")))
+    return joined.withColumn("position", F.col("_row") + F.col("_shift")).drop("_group", "_task", "_row", "_shift")
