@@ -3,7 +3,7 @@
 Every three consecutive lines that are not blank form a window, and so do one or two such lines of
 over 50 words in all, since a whole paragraph is often one line. Of windows that occur more than
 once anywhere, the first occurrence (smallest doc_id, then first in the text) stays. The lines that
-later occurrences cover are merged and removed.
+later occurrences cover are merged and removed. White space around a line does not count.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marketlens.session import materialize
 
 WINDOW_LINES = 3
+#: What surrounds a line without being part of it, so that Windows line ends make no difference.
+_BLANKS = " \t\r\x0b\x0c"
 #: Fewer lines are a window too when they have more words than this together.
 LONG_WORDS = 50
 
@@ -25,9 +27,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _bare(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.trim(line, F.lit(_BLANKS))
+
+
 def _filled(lines: Column) -> Column:
     """Positions of the lines that are not blank."""
-    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.trim(lines[i]) != "")
+    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: _bare(lines[i]) != "")
 
 
 def _row_key(text: Column) -> Column:
@@ -52,7 +59,7 @@ def _windows(text: Column) -> Column:
     def hashed(lines: Column, filled: Column) -> Column:
         def of(size: int) -> Callable[[Column], Column]:
             return lambda start: _let(
-                F.transform(F.slice(filled, start + 1, F.lit(size)), lambda i: lines[i]),
+                F.transform(F.slice(filled, start + 1, F.lit(size)), lambda i: _bare(lines[i])),
                 lambda part: F.struct(start.alias("start"), (start + size - 1).alias("end"),
                                       F.xxhash64(part).alias("h1"), F.xxhash64(F.lit(1), part).alias("h2")))
         last = F.greatest(F.size(filled) - WINDOW_LINES, F.lit(0))
@@ -84,6 +91,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``doc`` holds the row as it was, with all its columns; ``text`` is what stays. Null stays null,
     and texts that repeat nothing stay as they are. A text that is wholly a later copy becomes empty.
+    Rows that share a doc_id are told apart by their texts; where these are equal, too, they are one document.
     """
     # What is covered grows with the corpus, so it is merged with the texts and never broadcast.
     covered = materialize(repeated_lines(docs), "covered-lines").select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.ordering import numbered
+from marketlens.operators.ordering import numbered
 from marketlens.session import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")

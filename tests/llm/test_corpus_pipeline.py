@@ -20,3 +20,12 @@ def test_stages_keep_the_columns_and_take_effect(spark):
 def test_empty_table(spark):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), "").count() == 0, name
+
+
+def test_repeated_ids_lose_no_text(spark):
+    """Near-duplicates are dropped row by row; the texts are made up."""
+    texts = [(1, STORY), (1, "A text that nobody else has."), (2, STORY), (3, "Twice the same row."), (3, "Twice the same row.")]
+    docs = documents(spark, [(i, text, "en", "a") for i, text in texts])
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == sorted({texts[0], texts[1], texts[3]})

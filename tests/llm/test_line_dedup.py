@@ -5,17 +5,20 @@ from marketlens.llm import line_dedup
 from odd_rows import DOCS, STORY, by_id, documents
 
 
+BLANKS = " \t\r\x0b\x0c"
+
+
 def plain(docs):
     """Go through the documents in order and cut every window seen before."""
     windows, out = [], {}
     for doc, text in sorted(docs.items()):
         lines = (text or "").split("\n")
-        filled = [i for i, line in enumerate(lines) if line.strip(" ")]
+        filled = [i for i, line in enumerate(lines) if line.strip(BLANKS)]
         for start in range(max(1, len(filled) - 2) if filled else 0):
-            windows.append((tuple(lines[i] for i in filled[start:start + 3]), doc, filled[start:start + 3]))
+            windows.append((tuple(lines[i].strip(BLANKS) for i in filled[start:start + 3]), doc, filled[start:start + 3]))
         for at in [[i] for i in filled] + [list(pair) for pair in zip(filled, filled[1:])]:
             if len(filled) > len(at) and len(re.findall(r"[^ \t-\r]+", "\n".join(lines[i] for i in at))) > 50:
-                windows.append((tuple(lines[i] for i in at), doc, at))
+                windows.append((tuple(lines[i].strip(BLANKS) for i in at), doc, at))
     seen, gone = set(), {doc: set() for doc in docs}
     for window, doc, at in windows:
         if window in seen:
@@ -61,3 +64,12 @@ def test_two_lines_between_other_lines(spark):
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     found = {row.doc_id: row.text for row in cut.select("doc.doc_id", "text").collect()}
     assert found == texts | {2: "d\n\ne", 4: ""} == plain(texts)
+
+
+def test_line_ends_and_blank_lines(spark):
+    """A passage is found with either line end, and lines of white space are no passage; the texts are made up."""
+    blank = "one\r\n\r\n\t\r\n \r\n\r\ntwo"
+    rows = [(1, "head\n" + STORY), (2, "other\r\n" + STORY.replace("\n", "\r\n")), (3, blank), (4, blank.replace("one", "uno"))]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+                  .selectExpr("doc.doc_id", "text"))
+    assert {i: row["text"] for i, row in found.items()} == {1: rows[0][1], 2: "other\r", 3: rows[2][1], 4: rows[3][1]}

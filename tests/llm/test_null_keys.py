@@ -10,7 +10,7 @@ from odd_rows import DOCS, documents
     lambda docs: language_id.identify(docs, language_id.train(docs)), simhash_dedup.near_duplicates,
     exact_dedup.exact_duplicates, line_dedup.remove_repeated_lines,
     lambda docs: source_mixing.with_copies(source_mixing.document_sizes(docs), source_mixing.mixing_plan(
-        source_mixing.document_sizes(docs))),
+        source_mixing.document_sizes(docs)), source_mixing.F.lit(1)),
     lambda docs: quality.score(docs, quality.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")))])
 def test_documents(spark, operator):
     rows = DOCS + [(None, DOCS[0][1], "en", "a"), (None, "One of a kind, this text.", None, None)]

@@ -5,6 +5,7 @@ import pytest
 from datasets import sf
 from marketlens.llm import source_mixing
 from odd_rows import DOCS, by_id, documents
+from pyspark.sql import functions as F
 
 
 def plain_targets(sizes, weights=(5, 2, 1), most=3):
@@ -60,3 +61,23 @@ def test_odd_rows(spark):
         counts[row.doc_id] += 1
     assert set(counts) <= {row[0] for row in DOCS} and max(counts.values()) <= 3
     assert source_mixing.mix_documents(documents(spark, [])).count() == 0
+
+
+def test_longer_documents_are_likelier(spark, monkeypatch):
+    """Over many seeds, documents are taken as often as their odds say; the sizes are made up."""
+    sizes = [(i, "a" if i < 400 else "b", 3 if i % 2 else 200) for i in range(800)]
+    rows = spark.createDataFrame(sizes, "doc_id long, source string, size long").cache()
+
+    def taken(seed):
+        plan = source_mixing.mixing_plan(rows, seed)
+        found = source_mixing.with_copies(rows, plan, F.col("row.size"), seed)
+        return found.select("doc_id", "row.size", F.col("copies") - found.whole, "level", "row.source").collect()
+
+    runs = [taken(seed) for seed in range(6)]
+    for source in "ab":
+        for size, digits in ((3, 2), (200, 8)):
+            some = [row for run in runs for row in run if row.source == source and row["size"] == size]
+            odds = some[0].level * digits
+            assert sum(row[2] for row in some) / len(some) == pytest.approx(odds / (1 + odds), abs=0.05)
+    monkeypatch.setattr(source_mixing, "length_odds", lambda size: F.lit(1.0))
+    assert {row.doc_id for row in taken(0) if row[2]} != {row.doc_id for row in runs[0] if row[2]}
