@@ -28,18 +28,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that earlier documents hold; drop documents of which nothing is left."""
-    cut = line_dedup.remove_repeated_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    cut = line_dedup.remove_repeated_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[changed[name].alias(name) if name in changed else F.col("doc")[name].alias(name)
                         for name in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=2)
-    # The copies grow with the corpus, so they are merged with the documents and never broadcast.
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().hint("merge")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so a repeated doc_id loses no text and equal rows leave one.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=3, max_bits=2)
+    ids = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    # What stays grows with the corpus, so it is merged with the documents and never broadcast.
+    stay = ids.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row").hint("merge")
+    return rows.join(stay, "row", "left_semi").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
