@@ -1,22 +1,21 @@
 """URL filter: explicit rules first, then a classifier over the words of host and path.
 
-Host names run words together. A unigram model of the pages' own words splits them by the Viterbi
-algorithm, and multinomial naive Bayes weighs the words found. It learns from the pages whose
-hosts hold a known unwanted word, against all others, which also gives weight to words that come
-with them.
+Host names run words together. A unigram model of all words on the pages splits them by the Viterbi
+algorithm, and multinomial naive Bayes weighs the words found. It learns from the pages themselves: a
+page is unwanted if its text reads like documents labelled toxic, or if its host has a word that says
+so. What other words such hosts have in common then counts against hosts without either.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.sampling import sample_per_label
 from marketlens.session import materialize
 
 #: (host, path) and verdict. A rule holds for its host and all subdomains where the path starts alike.
@@ -25,10 +24,15 @@ RULES = {("net", "/"): "block", ("example.net", "/en/"): "allow",
 #: Words in host names that mark a page as unwanted when the classifier learns.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "lottery", "malware", "phishing",
                   "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx")
-#: Words that make up at least this share of all words are sent to every task: at most a million can.
+#: The weights of words that make up at least this share of all are sent to every task: at most a million can.
+#: Those of all others are joined, so the share changes no result.
 LEAST_SHARE = 1e-6
-_LONGEST_WORD = 24
-_LETTERS = re.compile(r"[^\W\d_]+|\d+")
+#: A label of a host name is no longer than this. Longer runs of letters are no names and stay whole.
+LONGEST_LABEL = 63
+#: Labelled documents that the text model learns from, for each label, and how many must have a word.
+TEXTS_PER_LABEL = 3000
+LEAST_TEXTS = 10
+_WORDS = r"\p{L}+"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -52,76 +56,110 @@ def _frequent(words: DataFrame) -> DataFrame:
     return words.where(F.col("n") >= LEAST_SHARE * total)
 
 
-def word_counts(pages: DataFrame, known: tuple[str, ...] = UNWANTED_WORDS) -> dict[str, int]:
-    """How often each frequent word stands in the pages' text, or next to a hyphen in their URLs.
+def page_words(html: Column) -> Column:
+    """The words of a page's text in lower case."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(F.coalesce(html, F.lit("")), "<[^>]*>", " ")), F.lit(_WORDS), F.lit(0))
 
-    Other parts of host names may be several words run together and don't count. The words in
-    ``known`` are in the model however rare they are.
+
+def word_counts(pages: DataFrame) -> DataFrame:
+    """(word, n): how often each word stands in the pages' text, or next to a hyphen in their URLs.
+
+    Other parts of host names may be several words run together and don't count.
+    """
+    beside_hyphen = F.regexp_extract_all(F.lower(F.coalesce("url", F.lit(""))), F.lit(r"(?<=-)\p{L}+|\p{L}+(?=-)"), F.lit(0))
+    return materialize(pages.select(F.explode(F.concat(page_words(F.col("html")), beside_hyphen)).alias("word"))
+                       .groupBy("word").agg(F.count("*").alias("n")), "url-words")
+
+
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The most likely words of a unigram model that give ``name`` when run together.
+
+    ``counts`` has every part of the name that is a word. An unknown word costs as one occurrence, and
+    a tenth of the chance for every letter more.
     """
-    text = F.regexp_replace(F.coalesce("html", F.lit("")), "<[^>]*>", " ")
-    words = F.concat(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)),
-                     F.regexp_extract_all(F.lower(F.coalesce("url", F.lit(""))),
-                                          F.lit(r"(?<=-)\p{L}+|\p{L}+(?=-)"), F.lit(0)))
-    counts = materialize(pages.select(F.explode(words).alias("word")).where(F.length("word") <= _LONGEST_WORD)
-                         .groupBy("word").agg(F.count("*").alias("n")), "url-words")
-    frequent = {word: n for word, n in _frequent(counts).collect()}
-    least = max(1, round(LEAST_SHARE * sum(frequent.values())))
-    return {word: least for word in known} | frequent
-
-
-class Segmenter:
-    """Splits runs of letters into the most likely words of a unigram model."""
-
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) or 1
-        self._cost = {word: -math.log(n / total) for word, n in counts.items()}
-        #: An unknown word costs as one occurrence, and a tenth of the chance for every letter more.
-        self._unknown = math.log(total)
-        self.split = lru_cache(maxsize=1 << 16)(self._split)
-
-    def _split(self, name: str) -> tuple[str, ...]:
-        best, start = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = []
-            for begin in range(max(0, end - _LONGEST_WORD), end):
-                cost = self._cost.get(name[begin:end])
-                if cost is None:
-                    cost = self._unknown + math.log(10) * (end - begin)
-                options.append((best[begin] + cost, begin))
-            cost, begin = min(options)
-            best.append(cost)
-            start.append(begin)
-        words, end = [], len(name)
-        while end:
-            words.append(name[start[end]:end])
-            end = start[end]
-        return tuple(reversed(words))
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host and of the path, told apart by a prefix; numbers count as one word."""
-        return [f"{part}:{word}" for part, text in (("host", host), ("path", path.lower()))
-                for run in _LETTERS.findall(text) for word in (("0",) if run[0].isdigit() else self.split(run))]
-
-
-def segment(urls: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """``urls`` (page_id, host, path) with the words of host and path as ``tokens``."""
-    shared = urls.sparkSession.sparkContext.broadcast(counts)
+    best, start = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = []
+        for begin in range(end):
+            n = counts.get(name[begin:end])
+            cost = math.log(total / n) if n else math.log(total) + math.log(10) * (end - begin)
+            options.append((best[begin] + cost, begin))
+        cost, begin = min(options)
+        best.append(cost)
+        start.append(begin)
+    words, end = [], len(name)
+    while end:
+        words.append(name[start[end]:end])
+        end = start[end]
+    return words[::-1]
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``names`` (name, distinct) with their ``words``.
+
+    Every part of a name is looked up among all words by a join, so the model may be of any size.
+    """
+    total = max(1, counts.agg(F.sum("n")).first()[0] or 0)
+    ends = F.sequence(F.lit(1), F.length("name"))
+    parts = F.flatten(F.transform(ends, lambda end: F.transform(
+        F.sequence(F.lit(1), end), lambda begin: F.substring(F.col("name"), begin, end - begin + 1))))
+    short = names.where(F.length("name").between(1, LONGEST_LABEL))
+    found = (short.select("name", F.explode(F.array_distinct(parts)).alias("word")).join(counts, "word")
+             .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(shared.value)
         for batch in batches:
-            tokens = [segmenter.tokens(*pair) for pair in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.list_(pa.string()))],
-                                             names=["page_id", "host", "path", "tokens"])
+            words = [split_name(name, {part["word"]: part["n"] for part in parts or ()}, total) if len(name) <= LONGEST_LABEL
+                     else [name] for name, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["name", "words"])
+
+    return names.join(found, "name", "left").select("name", "found").mapInArrow(run, "name string, words array<string>")
+
 
-    return urls.select(F.col("page_id").cast("long"), "host", "path").mapInArrow(
-        run, "page_id long, host string, path string, tokens array<string>")
+def segment(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``urls`` (host, path, ...) with the words of host and path as ``tokens``, told apart by a prefix.
+
+    Only host names are split into words. A number counts as one word, whatever it is.
+    """
+    pieces = lambda text: F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\p{N}+"), F.lit(0)),
+                                      lambda piece: F.when(piece.rlike(r"^\p{N}"), "0").otherwise(piece))
+    hosts = urls.select("host").distinct().select("host", F.posexplode(pieces(F.col("host"))).alias("at", "name"))
+    hosts = materialize(hosts, "url-names")
+    split = materialize(split_names(hosts.select("name").distinct(), counts), "url-split")
+    words = (hosts.join(split, "name").groupBy("host").agg(F.sort_array(F.collect_list(F.struct("at", "words"))).alias("parts"))
+             .select("host", F.flatten("parts.words").alias("words")))
+    tagged = lambda words, part: F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
+    return urls.join(words, "host", "left").withColumn("tokens", F.concat(
+        tagged(F.coalesce("words", F.array().cast("array<string>")), "host"), tagged(pieces(F.lower("path")), "path"))).drop("words")
+
+
+def text_weights(texts: DataFrame) -> tuple[float, DataFrame]:
+    """Naive Bayes over labelled texts (words, toxic): the log-odds of a toxic one, and (word, weight) for common words."""
+    toxic, clean = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    counts = (texts.select(F.explode(F.array_distinct("words")).alias("word"), "toxic").groupBy("word")
+              .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where(F.col("n") >= LEAST_TEXTS))
+    weight = F.log((F.col("bad") + 1) / F.lit(toxic + 2)) - F.log((F.col("n") - F.col("bad") + 1) / F.lit(clean + 2))
+    return math.log((toxic + 1) / (clean + 1)), counts.select("word", weight.alias("weight"))
+
+
+def toxic_texts(pages: DataFrame, labelled: DataFrame) -> Column:
+    """Whether a page's text reads like the toxic ones of ``labelled`` (doc_id, text, toxic), as an expression.
+
+    A bounded sample of the labelled texts is enough to learn from, and bounds the words to look for.
+    """
+    sample = sample_per_label(labelled.where("toxic IN (0, 1)"), "doc_id", "toxic", TEXTS_PER_LABEL)
+    prior, weights = text_weights(materialize(sample.select(page_words(F.col("text")).alias("words"), "toxic"), "url-texts"))
+    telling = {row["word"]: row["weight"] for row in weights.where("abs(weight) > 1").collect()}
+    if not telling:
+        return F.lit(False)
+    table = F.create_map(*[F.lit(x) for pair in telling.items() for x in pair])
+    return F.aggregate(F.array_distinct(page_words(F.col("html"))), F.lit(prior), lambda odds, word: odds + F.coalesce(
+        F.try_element_at(table, word), F.lit(0.0))) > 0
 
 
-def word_weights(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> tuple[float, DataFrame]:
+def word_weights(segmented: DataFrame) -> tuple[float, DataFrame]:
     """Naive Bayes: the log-odds of an unwanted page, and what each word adds to them: (word, n, weight)."""
-    marked = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{word}") for word in unwanted])).cast("long")
-    pages = segmented.select("tokens", marked.alias("marked"))
+    pages = segmented.select("tokens", F.col("unwanted").cast("long").alias("marked"))
     n, bad = pages.agg(F.count("*"), F.coalesce(F.sum("marked"), F.lit(0))).first()
     counts = materialize(pages.select(F.explode("tokens").alias("word"), "marked").groupBy("word")
                          .agg(F.count("*").alias("n"), F.sum("marked").alias("bad")), "url-tokens")
@@ -131,15 +169,15 @@ def word_weights(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORD
     return math.log((bad + 1) / (n - bad + 1)), counts.select("word", "n", weight.alias("weight"))
 
 
-def page_odds(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+def page_odds(segmented: DataFrame) -> DataFrame:
     """The log-odds that each page is unwanted: (page_id, host, path, odds).
 
-    The weights of frequent words and of the unwanted ones are sent to every task. Those of all other
-    words grow with the pages, so they are joined to the URLs that hold them.
+    ``segmented`` has page_id, host, path, tokens and unwanted. The weights of frequent words are sent to
+    every task. Those of all others grow with the pages, so they are joined to the URLs that hold them.
     """
-    prior, weights = word_weights(segmented, unwanted)
-    fixed = weights.where(F.col("word").isin([f"{part}:{word}" for part in ("host", "path") for word in unwanted]))
-    sent = {row["word"]: row["weight"] for row in _frequent(weights).unionByName(fixed).collect()}
+    prior, weights = word_weights(segmented)
+    segmented = segmented.select("page_id", "host", "path", "tokens")
+    sent = {row["word"]: row["weight"] for row in _frequent(weights).collect()}
     shared = segmented.sparkSession.sparkContext.broadcast(sent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,21 +203,28 @@ def page_odds(segmented: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS)
         .select("page_id", "host", "path", (F.col("odds") + F.col("added")).alias("odds")))
 
 
-def judge(pages: DataFrame, rules: dict[tuple[str, str], str] = RULES) -> DataFrame:
+def judge(pages: DataFrame, labelled: DataFrame | None = None, rules: dict[tuple[str, str], str] = RULES,
+          known: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
     """The verdict on every page's URL: (page_id, host, path, rule, verdict), one row per row of ``pages``.
 
-    ``pages`` has page_id, url and html. The longest rule that fits decides; ``rule`` names it.
-    Without one, the page is blocked if its words make an unwanted page likelier than not. A URL
-    that is null or not absolute has no words and is allowed unless unwanted pages are the majority.
+    ``pages`` has page_id, url and html. The longest rule that fits decides; ``rule`` names it. Without one,
+    the page is blocked if its words make an unwanted page likelier than not. Pages are marked for learning
+    by the ``known`` words in their hosts and by their texts, if there are ``labelled`` ones (doc_id, text,
+    toxic). A URL that is null or not absolute has no words and is allowed unless unwanted pages are the
+    majority. Repeated rows are judged alike.
     """
     host, path = split_url(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    segmented = materialize(segment(urls, word_counts(pages)), "url-segments")
+    toxic = F.lit(False) if labelled is None else toxic_texts(pages, labelled)
+    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"), toxic.alias("toxic"))
+    named = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{word}") for word in known]))
+    segmented = materialize(segment(urls, word_counts(pages)).withColumn("unwanted", F.col("toxic") | named), "url-segments")
     return page_odds(segmented).select(
         "page_id", "host", "path", _matching_rule(rules, {rule: "".join(rule) for rule in rules}).alias("rule"),
         F.coalesce(_matching_rule(rules, rules), F.when(F.col("odds") > 0, "block").otherwise("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Judge the URL of every page."""
-    return judge(spark.read.parquet(f"{root}/pages.parquet"))
+    """Judge the URL of every page; toxic texts are known from the labelled documents."""
+    labelled = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(
+        spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic"), "doc_id")
+    return judge(spark.read.parquet(f"{root}/pages.parquet"), labelled)

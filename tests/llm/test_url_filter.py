@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from datasets import sf
 from marketlens.llm import url_filter
@@ -29,11 +31,44 @@ def test_rules_and_odd_urls(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
-def test_words_come_apart():
-    split = url_filter.Segmenter({"free": 50, "bets": 20, "on": 300, "line": 40, "online": 60, "e": 5}).split
-    assert split("freebetsonline") == ("free", "bets", "online")
-    assert "".join(split("zzzfreeq")) == "zzzfreeq"
-    assert split("") == ()
+def test_words_come_apart(spark):
+    """Against trying every way to cut a name; the counts are made up."""
+    counts = {"free": 50, "bets": 20, "on": 300, "line": 40, "online": 60, "e": 5}
+    total = sum(counts.values())
+    table = spark.createDataFrame(list(counts.items()), "word string, n long")
+    names = ["freebetsonline", "zzzfreeq", "onon", "linebe", "x" * 70]
+    found = {row.name: row.words for row in url_filter.split_names(spark.createDataFrame(
+        [(name,) for name in names], "name string"), table).collect()}
+    assert found.pop("x" * 70) == ["x" * 70] and found["freebetsonline"] == ["free", "bets", "online"]
+
+    def cost(words):
+        return sum(math.log(total / counts[w]) if w in counts else math.log(total) + math.log(10) * len(w) for w in words)
+
+    def cuts(name):
+        return [[name[:i], *rest] for i in range(1, len(name) + 1) for rest in cuts(name[i:])] if name else [[]]
+
+    for name, words in found.items():
+        assert "".join(words) == name and cost(words) == pytest.approx(min(map(cost, cuts(name))))
+
+
+def test_weights_are_those_of_naive_bayes(spark):
+    rows = [(["host:a", "host:b"], True), (["host:a"], False), (["host:c", "host:c"], False), ([], False)]
+    prior, weights = url_filter.word_weights(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"))
+    assert prior == pytest.approx(math.log(2 / 4))
+    bad, good = {"a": 1, "b": 1, "c": 0}, {"a": 1, "b": 0, "c": 2}
+    assert {row.word[-1]: row.weight for row in weights.collect()} == pytest.approx(
+        {w: math.log((bad[w] + 1) / 5) - math.log((good[w] + 1) / 6) for w in bad})
+
+
+def test_hosts_of_toxic_texts_are_blocked(spark):
+    """Hosts without any known word are told by what their pages say; texts and labels are made up."""
+    insult, plain = "you worthless clown", "tea in the garden"
+    labelled = spark.createDataFrame([(i, insult if i % 2 else plain, i % 2) for i in range(60)], "doc_id long, text string, toxic int")
+    pages = [(i, f"http://{'rage' if i % 4 == 0 else 'calm'}{'board' if i % 3 else 'club'}.com/{i}",
+              f"<p>{insult if i % 4 == 0 else plain}</p>") for i in range(40)]
+    pages += [(40, "http://rage-club.com/", None), (41, "http://calm-board.com/", None)]
+    found = by_id(url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), labelled), "page_id")
+    assert all((row["verdict"] == "block") == ("rage" in row["host"]) for row in found.values())
 
 
 def test_unwanted_hosts_are_blocked(spark):
@@ -60,7 +95,7 @@ def test_rare_words_count_in_full(spark, monkeypatch):
 def test_odds_do_not_depend_on_what_is_sent(spark, monkeypatch):
     pages = spark.read.parquet(sf("sf0.001") + "/pages.parquet")
     host, path = url_filter.split_url(pages.url)
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"), (pages.page_id % 3 == 0).alias("unwanted"))
     segmented = url_filter.segment(urls, url_filter.word_counts(pages))
     found = []
     for share in (0, 0.01):
