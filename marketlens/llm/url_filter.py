@@ -2,8 +2,7 @@
 
 Host names run words together. A unigram model of all words on the pages splits them by the Viterbi
 algorithm, and multinomial naive Bayes weighs the words found. It learns from the pages themselves: a
-page is unwanted if its text reads like documents labelled toxic, or if its host has a word that says
-so. What other words such hosts have in common then counts against hosts without either.
+page is unwanted if its text has words that mark toxic documents, or if its host has a known word. What other words such hosts have in common then counts against hosts without either.
 """
 
 from __future__ import annotations
@@ -29,9 +28,10 @@ UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling"
 LEAST_SHARE = 1e-6
 #: A label of a host name is no longer than this. Longer runs of letters are no names and stay whole.
 LONGEST_LABEL = 63
-#: Labelled documents that the text model learns from, for each label, and how many must have a word.
+#: Labelled documents that toxic words are learned from, for each label, and what makes a word toxic.
 TEXTS_PER_LABEL = 3000
-LEAST_TEXTS = 10
+TOXIC_SHARE = 10
+TOXIC_TIMES = 20
 _WORDS = r"\p{L}+"
 
 
@@ -133,28 +133,20 @@ def segment(urls: DataFrame, counts: DataFrame) -> DataFrame:
         tagged(F.coalesce("words", F.array().cast("array<string>")), "host"), tagged(pieces(F.lower("path")), "path"))).drop("words")
 
 
-def text_weights(texts: DataFrame) -> tuple[float, DataFrame]:
-    """Naive Bayes over labelled texts (words, toxic): the log-odds of a toxic one, and (word, weight) for common words."""
-    toxic, clean = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    counts = (texts.select(F.explode(F.array_distinct("words")).alias("word"), "toxic").groupBy("word")
-              .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where(F.col("n") >= LEAST_TEXTS))
-    weight = F.log((F.col("bad") + 1) / F.lit(toxic + 2)) - F.log((F.col("n") - F.col("bad") + 1) / F.lit(clean + 2))
-    return math.log((toxic + 1) / (clean + 1)), counts.select("word", weight.alias("weight"))
-
+def toxic_words(labelled: DataFrame) -> list[str]:
+    """The words that mark toxic texts among ``labelled`` (doc_id, text, toxic).
 
-def toxic_texts(pages: DataFrame, labelled: DataFrame) -> Column:
-    """Whether a page's text reads like the toxic ones of ``labelled`` (doc_id, text, toxic), as an expression.
-
-    A bounded sample of the labelled texts is enough to learn from, and bounds the words to look for.
+    At least one in TOXIC_SHARE toxic texts has such a word, and it is TOXIC_TIMES as common there as in
+    others. A bounded sample is enough to find them, and the share bounds their number.
     """
     sample = sample_per_label(labelled.where("toxic IN (0, 1)"), "doc_id", "toxic", TEXTS_PER_LABEL)
-    prior, weights = text_weights(materialize(sample.select(page_words(F.col("text")).alias("words"), "toxic"), "url-texts"))
-    telling = {row["word"]: row["weight"] for row in weights.where("abs(weight) > 1").collect()}
-    if not telling:
-        return F.lit(False)
-    table = F.create_map(*[F.lit(x) for pair in telling.items() for x in pair])
-    return F.aggregate(F.array_distinct(page_words(F.col("html"))), F.lit(prior), lambda odds, word: odds + F.coalesce(
-        F.try_element_at(table, word), F.lit(0.0))) > 0
+    texts = materialize(sample.select(F.array_distinct(page_words(F.col("text"))).alias("words"), "toxic"), "url-texts")
+    toxic, clean = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    counts = texts.select(F.explode("words").alias("word"), "toxic").groupBy("word").agg(
+        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    return [row["word"] for row in counts.where(
+        (F.col("bad") * TOXIC_SHARE >= toxic) & ((F.col("bad") + 1) * (clean + 1) >= TOXIC_TIMES * (F.col("good") + 1) * (toxic + 1))
+    ).collect()]
 
 
 def word_weights(segmented: DataFrame) -> tuple[float, DataFrame]:
@@ -214,8 +206,10 @@ def judge(pages: DataFrame, labelled: DataFrame | None = None, rules: dict[tuple
     majority. Repeated rows are judged alike.
     """
     host, path = split_url(F.col("url"))
-    toxic = F.lit(False) if labelled is None else toxic_texts(pages, labelled)
-    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"), toxic.alias("toxic"))
+    insults = [] if labelled is None else toxic_words(labelled)
+    toxic = F.arrays_overlap(page_words(F.col("html")), F.array(*map(F.lit, insults))) if insults else F.lit(False)
+    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"),
+                        toxic.alias("toxic"))
     named = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{word}") for word in known]))
     segmented = materialize(segment(urls, word_counts(pages)).withColumn("unwanted", F.col("toxic") | named), "url-segments")
     return page_odds(segmented).select(
