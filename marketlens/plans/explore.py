@@ -489,6 +489,12 @@ FROM l JOIN t ON t.player_id = l.player_id AND t.year = l.year AND t.rn = 1
 """
 
 
+def main_clubs(spark: SparkSession, root: str) -> DataFrame:
+    """The club of each player-year with the most minutes, ties going to the lower club id."""
+    return minutes_by_club(spark, root).groupBy("player_id", "year").agg(
+        F.max_by("club_id", F.struct("minutes", -F.col("club_id"))).alias("club_id"))
+
+
 def value_change_by_transfer(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean value before and after a player's main club changes.
 
@@ -496,8 +502,7 @@ def value_change_by_transfer(spark: SparkSession, root: str) -> DataFrame:
     lower club id).  Each year with games is held against the player's previous
     one, however long ago; both windows run over one player's clubs and years.
     """
-    main = minutes_by_club(spark, root).groupBy("player_id", "year").agg(
-        F.max_by("club_id", F.struct("minutes", -F.col("club_id"))).alias("club_id"))
+    main = main_clubs(spark, root)
     career = Window.partitionBy("player_id").orderBy("year")
     moves = main.select(
         "player_id", F.col("year").alias("to_year"), F.lag("year").over(career).alias("from_year"),
