@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.ordering import numbered
+
 VOCABULARY_SCHEMA = T.StructType([
     T.StructField("column", T.StringType(), False),
     T.StructField("level", T.StringType(), False),
@@ -65,15 +67,29 @@ class CategoryVocabulary:
         return df.select(*keep, *indicators)
 
 
+def found_levels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct (column, level) pairs of ``columns``; null never forms a level."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
+        for c in columns])).alias("e")).select("e.*").where(F.col("level").isNotNull()).distinct()
+
+
+def ranked_levels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The levels of ``columns`` as rows of a stored vocabulary, numbered on the executors.
+
+    For columns of any number of levels, such as players' agents.
+    """
+    return numbered(found_levels(df, columns), "column", ["level"], "category-levels").select(
+        "column", "level", F.col("position").cast("int").alias("level_index"),
+        F.concat("column", F.lit("_"), "level").alias("feature"))
+
+
 def fit_vocabulary(df: DataFrame, columns: list[str]) -> CategoryVocabulary:
-    """Learn the distinct non-null levels of ``columns``; null never forms a level.
+    """Learn the distinct non-null levels of ``columns``.
 
     Every level becomes a column when rows are encoded, so this is for columns of few levels.
     """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
-        for c in columns])).alias("e")).select("e.*").where(F.col("level").isNotNull())
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for row in stacked.distinct().collect():
+    for row in found_levels(df, columns).collect():
         levels[row["column"]].append(row["level"])
     return CategoryVocabulary({c: sorted(found) for c, found in levels.items()})

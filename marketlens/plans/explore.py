@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import age_at_year, calendar_year, strict_date
+from marketlens.operators.ordering import numbered
 from marketlens.operators.relational import argmax_row, distinct_values, top_k_per_group
 from marketlens.plans.features import MEASURES, distinct_appearances, yearly_labels
 from marketlens.session import materialize
@@ -588,3 +589,42 @@ FROM v JOIN f ON f.player_id = v.player_id AND f.date = v.date
 LEFT JOIN l ON l.player_id = v.player_id AND l.date = v.date
 LEFT JOIN clubs c ON c.club_id = v.current_club_id LEFT JOIN players p ON p.player_id = v.player_id
 """
+
+
+def missed_games(spark: SparkSession, root: str) -> DataFrame:
+    """Club games that each player missed in a year between the first and the last one played, and the longest absence.
+
+    Every club's games are numbered in order of play, so the games between two appearances follow from their
+    numbers. No squad or career is gathered in one task.
+    """
+    cols = ["appearance_id", "player_id", "player_club_id", "date", "game_id"]
+    played = distinct_appearances(read_table(spark, root, "appearances", cols), cols).where(
+        F.col("player_club_id").isNotNull() & F.col("player_id").isNotNull() & F.col("date").isNotNull()
+    ).select("player_id", F.col("player_club_id").alias("club_id"), "date", F.coalesce("game_id", F.lit(-1)).alias("game_id"))
+    played = materialize(played.distinct(), "games-played")
+    games = numbered(played.select("club_id", "date", "game_id").distinct(), "club_id", ["date", "game_id"], "club-games")
+    placed = played.join(games, ["club_id", "date", "game_id"]).withColumn("year", calendar_year("date"))
+    season = Window.partitionBy("player_id", "club_id", "year").orderBy("position")
+    away = placed.withColumn("missed", F.coalesce(F.col("position") - F.lag("position").over(season) - 1, F.lit(0)))
+    return away.groupBy("player_id", "club_id", "year").agg(
+        (F.max("position") - F.min("position") + 1).alias("club_games"), F.count("*").alias("games_played"),
+        F.sum("missed").alias("games_missed"), F.max("missed").alias("longest_absence"))
+
+
+MISSED_GAMES_SQL = """
+WITH a AS (SELECT DISTINCT player_id, player_club_id AS club_id, date, coalesce(game_id, -1) AS game_id
+           FROM appearances WHERE player_id IS NOT NULL AND player_club_id IS NOT NULL AND date IS NOT NULL),
+seasons AS (SELECT player_id, club_id, year(date) AS year, min((date, game_id)) AS first, max((date, game_id)) AS last
+            FROM a GROUP BY ALL),
+games AS (SELECT DISTINCT club_id, date, game_id FROM a),
+due AS (SELECT s.player_id, s.club_id, s.year, g.date, g.game_id, a.player_id IS NOT NULL AS played
+        FROM seasons s JOIN games g ON g.club_id = s.club_id AND (g.date, g.game_id) BETWEEN s.first AND s.last
+        LEFT JOIN a ON a.player_id = s.player_id AND a.club_id = g.club_id AND a.date = g.date AND a.game_id = g.game_id),
+runs AS (SELECT *, count(*) FILTER (played) OVER (PARTITION BY player_id, club_id, year ORDER BY date, game_id) AS run
+         FROM due),
+absences AS (SELECT player_id, club_id, year, run, count(*) AS games, count(*) FILTER (NOT played) AS missed
+             FROM runs GROUP BY ALL)
+SELECT player_id, club_id, CAST(year AS INT) AS year, CAST(sum(games) AS BIGINT) AS club_games, count(*) AS games_played,
+  CAST(sum(missed) AS BIGINT) AS games_missed, max(missed) AS longest_absence
+FROM absences GROUP BY player_id, club_id, year
+"""

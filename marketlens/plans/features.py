@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import age_at_year, calendar_year
-from marketlens.operators.encoding import CategoryVocabulary, fit_vocabulary
+from marketlens.operators.encoding import CategoryVocabulary, ranked_levels
 from marketlens.operators.relational import (correlation_with, exact_median_by_group, group_mean,
                                              group_sum, pairwise_correlation)
 from marketlens.session import materialize, work_dir
@@ -251,7 +251,7 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     They are stored like the vocabulary of a fitted model, and the stored rows are returned.
     """
     path = work_dir(spark, "category-vocabulary")
-    fit_vocabulary(feature_rows(spark, root), CATEGORY_COLUMNS).save(spark, path)
+    ranked_levels(feature_rows(spark, root), CATEGORY_COLUMNS).write.parquet(path)
     return spark.read.parquet(path)
 
 

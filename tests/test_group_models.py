@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 from datasets import sf
-from marketlens.plans import group_models, models
+from marketlens.plans import effects, group_models, models
 from marketlens.plans.features import KEY, LABEL
 from test_model_values import least_squares, leave_one_out, scale
 
@@ -74,3 +74,17 @@ def test_fair_value_gaps(spark, rows):
         own = found.loc[t.loc[mine, "player_id"]]
         assert np.allclose(own["fair_value"], predicted, rtol=1e-5, atol=1) and (own["value"] == y[mine]).all()
         assert np.allclose(own["gap"], own["fair_value"] - own["value"])
+
+
+def test_attribute_importance(spark, rows):
+    t, X, y = rows
+    train, test = (t["split"] == "train").to_numpy(), (t["split"] == "test").to_numpy()
+    features = models.model_data(spark, sf("sf0.01")).features
+    found = {r["attribute"]: r for r in effects.attribute_importance(spark, sf("sf0.01")).collect()}
+    assert len(found) == 12
+    full = np.sqrt(np.mean((y[test] - fit(X, y, train, test)[1]) ** 2))
+    for name, row in found.items():
+        kept = [i for i, feature in enumerate(features) if feature != name and not feature.startswith(name + "_")]
+        assert len(features) - len(kept) == {"position": 4, "foot": 3, "current_club_domestic_competition_id": 14}.get(name, 1)
+        assert row["rmse_without"] == error(y[test], fit(X[:, kept], y, train, test)[1])
+        assert row["full_rmse"] == pytest.approx(full) and row["increase"] == row["rmse_without"] - row["full_rmse"]

@@ -4,7 +4,7 @@ import pytest
 
 from frame_checks import assert_frames_match
 from datasets import sf
-from marketlens.plans import explore, features, scoring, splits
+from marketlens.plans import explore, features, scoring, source_checks, splits
 
 CASES = [
     (features.player_year_labels, features.PLAYER_YEAR_LABELS_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (explore.player_minutes_share, explore.PLAYER_MINUTES_SHARE_SQL),
     (explore.value_vs_minutes_share, explore.VALUE_VS_MINUTES_SHARE_SQL),
     (explore.value_change_by_transfer, explore.VALUE_CHANGE_BY_TRANSFER_SQL),
+    (source_checks.source_row_checks, source_checks.SOURCE_ROW_CHECKS_SQL),
+    (explore.missed_games, explore.MISSED_GAMES_SQL),
     (explore.point_in_time_features, explore.POINT_IN_TIME_FEATURES_SQL),
     (splits.holdout_split, splits.HOLDOUT_SPLIT_SQL),
     (splits.split_sizes, splits.SPLIT_SIZES_SQL),
