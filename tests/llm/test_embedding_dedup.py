@@ -56,3 +56,23 @@ def test_quantisation_error_bounds_the_product():
     about = (steps.astype(float) * scale[:, None]) @ (steps.astype(float) * scale[:, None]).T
     bound = error[:, None] * (1 + error) + error * (1 + error[:, None]) + error[:, None] * error
     assert (np.abs(about - unit @ unit.T) <= bound + 1e-12).all()
+
+
+def test_cells_hold_every_link_and_far_ones_never_meet():
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(20, 24))
+    unit = np.repeat(centres, 30, axis=0) + random.normal(size=(600, 24)) * 0.15
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    home, visits = embedding_dedup.visited_cells(unit, unit[::30], 0.98)
+    i, j = np.nonzero(unit @ unit.T >= 0.98)
+    assert len(i) > 2 * len(unit) and visits[i, home[j]].all()
+    assert visits[np.arange(600), home].all() and visits.mean() < 0.2
+
+
+def test_far_apart_tiles_share_no_task(spark):
+    random = np.random.default_rng(9)
+    rows = [(i, 0, 1, (np.eye(8)[i % 2] + random.normal(size=8) * 0.01).tolist()) for i in range(200)]
+    nodes = spark.createDataFrame(rows, "node long, part long, copies long, embedding array<double>")
+    placed = embedding_dedup.place_in_cells(nodes, {0: np.eye(8)[:2]}, 0.98)
+    tasks = embedding_dedup.deal_tiles(placed, 30).groupBy("part", "cell", "tiles").agg({"node": "collect_set"}).collect()
+    assert len(tasks) == 2 * 4 * 4 and all(len({node % 2 for node in task[3]}) == 1 for task in tasks)
