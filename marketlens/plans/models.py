@@ -29,9 +29,7 @@ from marketlens.operators import linear as la
 from marketlens.operators.encoding import CategoryVocabulary
 from marketlens.operators.moments import grouped_leverage_sums, grouped_moments, require_not_null
 from marketlens.plans.features import KEY, LABEL
-from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, split_feature_table
-from marketlens.session import files_state
-from marketlens.sources.tables import table_path
+from marketlens.plans.splits import N_FOLDS, N_INNER_FOLDS, forget_split_tables, sources_state, split_feature_table
 
 # Candidate ridge penalties, chosen among by exact leave-one-out error.
 RIDGE_ALPHAS = (0.1, 1.0, 10.0)
@@ -138,21 +136,20 @@ def moment_stats(M: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 _MODEL_DATA: dict[tuple, ModelData] = {}
-MODEL_SOURCES = ("players", "clubs", "player_valuations", "appearances")
 
 
 def model_data(spark: SparkSession, root: str) -> ModelData:
     """Model inputs for a source folder, built once per Spark application for each state of its files."""
-    key = (spark.sparkContext.applicationId, root,
-           *[files_state(spark, table_path(root, table)) for table in MODEL_SOURCES])
+    key = sources_state(spark, root)
     if key not in _MODEL_DATA:
         _MODEL_DATA[key] = build_model_data(spark, root)
     return _MODEL_DATA[key]
 
 
 def clear_model_cache() -> None:
-    """Forget the model inputs built so far."""
+    """Forget the model inputs built so far, and the stored split."""
     _MODEL_DATA.clear()
+    forget_split_tables()
 
 
 def build_model_data(spark: SparkSession, root: str) -> ModelData:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import hash_fraction_key, key_digest
 from marketlens.operators.ordering import cut_in_order
 from marketlens.plans.features import KEY, LABEL, FeatureTable, build_feature_table, feature_rows
-from marketlens.session import materialize
+from marketlens.session import files_state, materialize
+from marketlens.sources.tables import table_path
 
 # Seed mixed into every split hash, the number of training folds, and the
 # number of inner folds a tuned penalty is searched over.
@@ -64,10 +65,30 @@ def exact_size_split(spark: SparkSession, root: str) -> DataFrame:
     return assign_exact_holdout(keys).select(*KEY, "split", "fold")
 
 
+_SPLIT_TABLES: dict[tuple, tuple[FeatureTable, DataFrame]] = {}
+MODEL_SOURCES = ("players", "clubs", "player_valuations", "appearances")
+
+
+def sources_state(spark: SparkSession, root: str) -> tuple:
+    """Changes with the Spark application and with any file of the source tables that models learn from."""
+    return (spark.sparkContext.applicationId, root, *[files_state(spark, table_path(root, table)) for table in MODEL_SOURCES])
+
+
 def split_feature_table(spark: SparkSession, root: str) -> tuple[FeatureTable, DataFrame]:
-    """The feature table, and its rows stored with their split and folds."""
-    ft = build_feature_table(spark, root)
-    return ft, materialize(assign_holdout(ft.table), "feature-split")
+    """The feature table, and its rows stored with their split and folds.
+
+    They are stored once for each state of the source files, and all split and model jobs read that copy.
+    """
+    state = sources_state(spark, root)
+    if state not in _SPLIT_TABLES:
+        ft = build_feature_table(spark, root)
+        _SPLIT_TABLES[state] = ft, materialize(assign_holdout(ft.table), "feature-split")
+    return _SPLIT_TABLES[state]
+
+
+def forget_split_tables() -> None:
+    """Have the next job store the split anew."""
+    _SPLIT_TABLES.clear()
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:

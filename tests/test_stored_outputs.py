@@ -26,6 +26,7 @@ def newest(spark, name):
     (splits.holdout_split, "feature-split"), (features.category_vocabulary, "category-vocabulary"),
     (scoring.score_new_rows, "predictions"), (scoring.scoring_input_validation, "scoring-requests")])
 def test_result_is_read_from_the_stored_copy(spark, job, name):
+    models.clear_model_cache()
     result = job(spark, sf("sf0.001"))
     assert result.count() >= 0 and result.inputFiles() or name == "scoring-requests"
     assert all(newest(spark, name) in path for path in result.inputFiles())
@@ -44,6 +45,28 @@ def test_levels_model_and_accepted_requests_are_stored(spark):
     assert rejected + accepted == spark.read.parquet(f"{root}/new_players.parquet").count()
 
 
+def test_jobs_share_the_stored_split(spark):
+    root = sf("sf0.001")
+    models.clear_model_cache()
+    stored = set(splits.holdout_split(spark, root).inputFiles())
+    assert stored and set(splits.standardized_features(spark, root).inputFiles()) == stored
+    assert set(models.model_data(spark, root).table.inputFiles()) == stored
+
+
+def test_malformed_requests_are_set_aside_and_the_others_scored(spark, tmp_path):
+    root = copy_with_players(spark, tmp_path, lambda players: players)
+    requests = spark.read.parquet(f"{sf('sf0.001')}/new_players.parquet")
+    first, second = [row[0] for row in requests.select("request_id").orderBy("request_id").limit(2).collect()]
+    # Made up for this test: a negative age and a missing number of goals.
+    broken = (requests.withColumn("age", F.when(F.col("request_id") == first, -1).otherwise(F.col("age")))
+              .withColumn("goals", F.when(F.col("request_id") != second, F.col("goals"))))
+    broken.toPandas().astype({name: "Int32" for name in broken.columns[1:]}).to_parquet(f"{root}/new_players.parquet")
+    found = {tuple(row) for row in scoring.score_accepted_requests(spark, root).collect()}
+    rejected = {row[0] for row in scoring.scoring_input_validation(spark, root).collect()}
+    assert {first, second} <= rejected
+    assert found == {tuple(row) for row in scoring.score_new_rows(spark, sf("sf0.001")).collect() if row[0] not in rejected}
+
+
 def copy_with_players(spark, folder, change):
     """The smallest tables with a changed player register."""
     for table in ("clubs", "player_valuations", "appearances", "new_players"):
