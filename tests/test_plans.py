@@ -3,6 +3,7 @@
 import pytest
 
 from datasets import sf
+from marketlens.operators.relational import distinct_rows
 from marketlens.plans import explore, features
 
 
@@ -59,3 +60,14 @@ def test_hot_player_is_pre_aggregated(spark, root):
     assert "hashpartitioning(appearance_id" in p
     assert "partial_sum" in p
     assert p.index("hashpartitioning(appearance_id") < p.index("hashpartitioning(player_id")
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark, root):
+    rows = spark.range(20_000).selectExpr("id % 15000 AS id", "id % 15000 * 2 AS v")
+    found = distinct_rows(rows, ["id"], rows_per_task=1_000)
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, found.collect())) == [(i, 2 * i) for i in range(15_000)]
+    # Rows are dealt out before any task looks for repeats, so reading them takes no memory.
+    p = plan(features.distinct_appearances(spark.read.parquet(f"{root}/appearances.parquet"), ["date"]))
+    tree = p[:p.index("(1) ")]
+    assert tree.index("Exchange") > tree.rindex("Aggregate")
