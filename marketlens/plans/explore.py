@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import age_at_year, calendar_year, strict_date
 from marketlens.operators.ordering import numbered
 from marketlens.operators.relational import argmax_row, distinct_values, top_k_per_group
-from marketlens.plans.features import MEASURES, distinct_appearances, yearly_labels
+from marketlens.plans.features import MEASURES, distinct_appearances, distinct_valuations, yearly_labels
 from marketlens.session import materialize
 from marketlens.sources.tables import SCHEMAS, read_table
 
@@ -84,7 +84,7 @@ def value_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
     ``percentile_approx`` merges fixed-size sketches, so a year never gathers
     its rows in one task; the rank error is at most rows / accuracy.
     """
-    v = _valuations(spark, root).dropDuplicates().where(F.col("market_value_in_eur").isNotNull())
+    v = distinct_valuations(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
     q = F.percentile_approx(F.col("market_value_in_eur").cast("double"), QUANTILE_PROBS,
                             QUANTILE_ACCURACY)
     out = v.groupBy(calendar_year("date").alias("year")).agg(
@@ -125,7 +125,7 @@ def valuation_sample(spark: SparkSession, root: str, fraction: float = SAMPLE_FR
 
 def clean_valuations(spark: SparkSession, root: str) -> DataFrame:
     """Write the distinct valuation rows with the date parsed from its text; bad text fails naming it."""
-    v = _valuations(spark, root).dropDuplicates()
+    v = distinct_valuations(_valuations(spark, root))
     parsed = strict_date(F.col("datetime"), "yyyy-MM-dd", "player_valuations.datetime")
     return materialize(v.select("player_id", parsed.alias("valuation_date"), "market_value_in_eur",
                                 "current_club_id").select(
@@ -218,7 +218,7 @@ def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
     games = (distinct_appearances(a.where(F.col("player_id").isNotNull()), a.columns).groupBy("player_id")
              .agg(F.count("date").alias("games"),
                   *[F.sum(dated(F.col(c))).alias(c) for c in ["goals", "assists", "minutes_played"]]))
-    years = (_valuations(spark, root).dropDuplicates().where(F.col("player_id").isNotNull())
+    years = (distinct_valuations(_valuations(spark, root)).where(F.col("player_id").isNotNull())
              .groupBy("player_id", calendar_year("date").alias("year"))
              .agg(F.avg("market_value_in_eur").alias("value")))
     valued = lambda c: F.when(F.col("year").isNotNull() & F.col("value").isNotNull(), F.col(c))
@@ -395,7 +395,7 @@ def club_value_by_year(spark: SparkSession, root: str) -> DataFrame:
     Identical repeated valuation rows count once.  The aggregate is partial
     before its shuffle; the club names come from the register.
     """
-    v = _valuations(spark, root).dropDuplicates().where(
+    v = distinct_valuations(_valuations(spark, root)).where(
         F.col("current_club_id").isNotNull() & F.col("date").isNotNull())
     totals = v.groupBy(F.col("current_club_id").alias("club_id"),
                        calendar_year("date").alias("year")).agg(
@@ -552,7 +552,7 @@ def point_in_time_features(spark: SparkSession, root: str, days: int = 365) -> D
              .where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
              .groupBy("player_id", "date").agg(
                  F.count(F.lit(1)).alias("games"), *[F.sum(F.col(c).cast("long")).alias(c) for c in MEASURES]))
-    values = materialize(_valuations(spark, root).dropDuplicates().where(F.col("market_value_in_eur").isNotNull())
+    values = materialize(distinct_valuations(_valuations(spark, root)).where(F.col("market_value_in_eur").isNotNull())
                          .select("player_id", "date", "market_value_in_eur", "current_club_id"), "valuations")
     career = Window.partitionBy("player_id").orderBy("day")
     recent = career.rangeBetween(-days, -1)
