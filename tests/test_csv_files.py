@@ -2,7 +2,7 @@
 
 import pytest
 from marketlens.plans.explore import value_change_by_transfer
-from marketlens.sources.csv import read_csv_table
+from marketlens.sources.csv import read_csv_table, read_records
 from marketlens.sources.tables import SCHEMAS, SchemaError
 from pyspark.sql import types as T
 
@@ -29,6 +29,34 @@ def test_quoted_line_breaks(spark, tmp_path):
         ("two\nlines", "2024-01-02", "3")]
 
 
+@pytest.mark.parametrize("part", ["40", "150", "100000"])
+def test_large_files_are_read_in_parts(spark, tmp_path, part):
+    """Made-up notes, some with line breaks; one is longer than several parts of the file."""
+    notes = [f'say ""{i}"",\nthen\n\nmore' if i % 3 == 0 else f" note {i}" for i in range(60)]
+    notes[31] = "long\n" * 100
+    text = "name,day,size\n" + "".join(f'"{note}",2024-01-02,{i}\n' for i, note in enumerate(notes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        (tmp_path / "a.csv").write_text(text, encoding="utf-8")
+        rows = read_csv_table(spark, str(tmp_path), "clubs", schema=SCHEMA, multi_line=True)
+        found = {row["size"]: row["name"] for row in rows.collect()}
+        tasks = read_records(spark, str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found == {i: note.replace('""', '"') for i, note in enumerate(notes)}
+    assert tasks > 5 or part == "100000"
+
+
+def test_stray_quotes_lose_no_record(spark, tmp_path):
+    # Made-up text with quotes that enclose nothing.
+    assert read(spark, tmp_path, 'name,day,size\n5" pipe,2024-01-02,3\nb,2024-01-02,4\n', multi_line=True) == [
+        ('5" pipe', "2024-01-02", "3"), ("b", "2024-01-02", "4")]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read(spark, tmp_path, 'name,day,size\n5" pipe,2024-01-02,3\n6" pipe,2024-01-02,4\n', multi_line=True)
+
+
 @pytest.mark.parametrize("record,message", [
     ("a,2024-01-02,3,4", "MALFORMED_RECORD"), ("a,2024-01-02 noon,3", "clubs.day: value '2024-01-02 noon'"),
     ("a,2024-13-02,3", "clubs.day: value '2024-13-02'")])
