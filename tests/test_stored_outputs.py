@@ -70,7 +70,7 @@ def test_malformed_requests_are_set_aside_and_the_others_scored(spark, tmp_path)
 def copy_with_players(spark, folder, change):
     """The smallest tables with a changed player register."""
     for table in ("clubs", "player_valuations", "appearances", "new_players"):
-        shutil.copy(f"{sf('sf0.001')}/{table}.parquet", folder)
+        shutil.copyfile(f"{sf('sf0.001')}/{table}.parquet", folder / f"{table}.parquet")
     change(spark.read.parquet(f"{sf('sf0.001')}/players.parquet")).write.parquet(f"{folder}/players.parquet")
     return str(folder)
 
