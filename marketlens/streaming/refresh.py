@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from marketlens.functions import calendar_year
 from marketlens.plans.features import (KEY, MEASURES, clean_feature_rows, encode_rows,
                                        player_year_panel_frame)
-from marketlens.session import path_exists
+from marketlens.session import materialize, path_exists
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming.keyed_table import KeyedTable
 
@@ -68,8 +68,9 @@ class FeatureStore:
 
     def _append_new(self, name: str, rows: DataFrame, key: list[str], batch_id: int) -> None:
         """Store the rows of a batch that no earlier batch brought."""
-        rows = rows.select(*HISTORY[name][1]).dropDuplicates(key).withColumn("year", calendar_year("date"))
-        years = [r["year"] for r in rows.select("year").distinct().collect()]
+        rows = rows.select(*HISTORY[name][1])
+        years = [r["year"] for r in rows.select(calendar_year("date").alias("year")).distinct().collect()]
+        rows = rows.dropDuplicates(key).withColumn("year", calendar_year("date"))
         seen = self._read_history(name).where((F.col("batch") < batch_id) & F.col("year").isin(years)).select(*key)
         new = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in key], "left_anti")
         (new.withColumn("batch", F.lit(int(batch_id))).write.mode("append")
@@ -82,7 +83,8 @@ class FeatureStore:
         self._append_new("appearances", appearances, ["appearance_id"], batch_id)
         history = {name: self._read_history(name).where(F.col("batch") <= batch_id) for name in HISTORY}
         new = [rows.where(F.col("batch") == batch_id).select(*KEY) for rows in history.values()]
-        touched = new[0].unionByName(new[1]).distinct()
+        # Stored, as the keys are needed several times below.
+        touched = materialize(new[0].unionByName(new[1]).distinct(), "touched-keys")
         years = [r["year"] for r in touched.select("year").distinct().collect()]
         vals, apps = (rows.where(F.col("year").isin(years)).join(touched, KEY, "left_semi").drop("batch", "year")
                       for rows in history.values())
